@@ -15,6 +15,7 @@ from fareweek.functions.fields import as_double, as_int, observation_week, split
 from fareweek.schema import (
     CONVERTED_PRICE,
     FARE_COLUMNS,
+    FEED_COLUMNS,
     FEED_FIELDS,
     FIELD_COUNT,
     OPTIONAL_COLUMNS,
@@ -45,32 +46,40 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Output columns: the source columns, ``value``, ``field_count``, ``error_field`` (null when the
     line has fewer than 29 fields or none is broken), ``is_valid`` and the 31 fare columns (typed
     values are null where a field is broken). Extra columns of ``lines`` are dropped.
+
+    The checks run in projections, where whole-stage codegen evaluates each field's pattern
+    match and cast once (common subexpressions are shared); the final one-element ``inline``
+    only passes the computed columns through. It is an optimizer barrier: a filter on
+    ``is_valid`` stays above it instead of being pushed below with the split and the 29 field
+    checks copied into the condition.
     """
     split = lines.select(*SOURCE_COLUMNS, "value", split_fields("value").alias(_FIELDS))
     fields = F.col(_FIELDS)
-    field_count = F.size(fields)
     typed: list[Column] = []
     broken: list[Column] = []
     for pos, (name, kind) in enumerate(FEED_FIELDS):
         value, bad = _typed(F.get(fields, pos), kind)
         typed.append(value.alias(name))
-        broken.append(F.when(bad, F.lit(pos)))
-    error_field = F.when(field_count >= FIELD_COUNT, F.least(*broken))
-    is_valid = (field_count >= FIELD_COUNT) & error_field.isNull()
-    day = F.get(fields, 0)
-    row = F.struct(
-        *[F.col(c) for c in SOURCE_COLUMNS],
-        F.col("value"),
-        field_count.alias("field_count"),
-        error_field.alias("error_field"),
-        is_valid.alias("is_valid"),
-        *typed,
-        F.when(is_valid, observation_week(as_int(day))).alias(WEEK),
+        broken.append(bad.alias(f"_bad{pos}"))
+    checked = split.select(
+        *SOURCE_COLUMNS, "value", F.size(fields).alias("field_count"), *typed, *broken
+    )
+    field_count = F.col("field_count")
+    first_broken = F.least(*[F.when(F.col(f"_bad{pos}"), F.lit(pos)) for pos in range(FIELD_COUNT)])
+    located = checked.select(
+        *SOURCE_COLUMNS, "value", "field_count",
+        F.when(field_count >= FIELD_COUNT, first_broken).alias("error_field"),
+        *FEED_COLUMNS,
+    )
+    is_valid = (F.col("field_count") >= FIELD_COUNT) & F.col("error_field").isNull()
+    weeks = located.select(
+        *SOURCE_COLUMNS, "value", "field_count", "error_field", is_valid.alias("is_valid"), *FEED_COLUMNS,
+    ).select(
+        "*",
+        F.when(F.col("is_valid"), observation_week(FEED_COLUMNS[0])).alias(WEEK),
         F.lit(0.0).alias(CONVERTED_PRICE),
     )
-    # The one-element inline is an optimizer barrier: filters on is_valid stay above it instead
-    # of being pushed down with the split and the 29 field checks copied into the condition.
-    return split.select(F.inline(F.array(row)))
+    return weeks.select(F.inline(F.array(F.struct(*[F.col(c) for c in weeks.columns]))))
 
 
 def decode_fares(lines: DataFrame) -> DataFrame:

@@ -20,9 +20,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read by fewer tasks than the session can run at once.
+
+    A single large row group or gzip file is read by one task; decoding it would then run on one
+    core. Below the default parallelism the rows are redistributed round-robin (a deterministic
+    repartition, safe under task retries); a large input already has enough splits and is left
+    as it is, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def fare_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed lines: file_name, line_no, value."""
-    return read_table(spark, folder, FARE_LINES).select("file_name", "line_no", "value")
+    """Raw feed lines: file_name, line_no, value (spread over the session's parallelism)."""
+    return spread(read_table(spark, folder, FARE_LINES).select("file_name", "line_no", "value"))
 
 
 def feed_files(spark: SparkSession, folder: str) -> DataFrame:
