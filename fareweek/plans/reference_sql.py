@@ -95,7 +95,7 @@ _CALLS = (
     "calls AS (SELECT url, reply_id, status, error, coalesce(regexp_replace(body, '[\\r\\n]', '', 'g'), '') AS body, "
     "row_number() OVER (PARTITION BY url ORDER BY requested_at, reply_id) AS k FROM price_replies), "
     f"priced AS (SELECT *, {_price_of('body')} AS price FROM calls), "
-    "outcome AS (SELECT *, (status BETWEEN 200 AND 299 AND price IS NOT NULL) AS ok, "
+    "outcome AS (SELECT *, coalesce(status BETWEEN 200 AND 299 AND price IS NOT NULL, false) AS ok, "
     "CASE WHEN status IS NULL THEN 'transport' WHEN status < 200 OR status > 299 THEN 'status' "
     "WHEN price IS NULL THEN 'body' END AS cause FROM priced)"
 )
