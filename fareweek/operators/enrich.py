@@ -122,7 +122,12 @@ def convert_prices(
     cause: ``no_reply`` (URL never answered), ``transport``, ``status`` or ``body``. The output
     also carries ``attempts``, the number of calls the lookup used.
     """
-    outcomes = call_outcomes(url_calls(replies, max_retries)).select(
+    return convert_with_calls(fares, url_calls(replies, max_retries), base_url)
+
+
+def convert_with_calls(fares: DataFrame, calls: DataFrame, base_url: str = DEFAULT_SERVICE_URL) -> DataFrame:
+    """Join fares to a per-URL calls table (url, status, body, error, attempts) and tag outcomes."""
+    outcomes = call_outcomes(calls).select(
         "url",
         F.col(CONVERTED_PRICE).alias("_converted"),
         F.col("conversion_ok").alias("_ok"),
@@ -133,14 +138,13 @@ def convert_prices(
         outcomes, "url", "left"
     )
     called = F.col("_attempts").isNotNull()
-    converted = joined.select(
+    return joined.select(
         *[c for c in joined.columns if not c.startswith("_") and c != "url"],
         F.when(called, F.col("_converted")).otherwise(F.lit(FAILED_PRICE)).alias(CONVERTED_PRICE),
         F.when(called, F.col("_ok")).otherwise(F.lit(False)).alias("conversion_ok"),
         F.when(called, F.col("_error")).otherwise(F.lit(NO_REPLY)).alias("conversion_error"),
         F.coalesce(F.col("_attempts"), F.lit(0)).alias("attempts"),
     )
-    return converted
 
 
 def converted_rows(converted: DataFrame) -> DataFrame:

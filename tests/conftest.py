@@ -7,6 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package and the test endpoints from the repository root.
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

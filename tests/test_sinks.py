@@ -7,12 +7,7 @@ from fareweek.sinks.index_store import IndexStore
 from fareweek.sinks.tables import APPEND, REPLACE, read_partitioned, write_partitioned
 from pyspark.sql import types as T
 
-
-class Recorder:
-    """A transport that keeps nothing and accepts everything; the batch log is the record."""
-
-    def __call__(self, body):
-        return 200, '{"errors": false, "items": []}'
+from tests.fakes import Recorder
 
 
 def _docs(spark, n, size):
