@@ -171,10 +171,11 @@ def converted_weekly_load(
     """Load the ``take`` weeks before the ``skip`` latest, converting each average price.
 
     Converted and failed rows go to the same weekly index; the outcome columns sit beside the
-    document. Each week is converted, checkpointed to the shared folder (so its lookups run
-    once even though the rows are both written and counted), written by replacing that week's
-    index, and then recorded in the progress log at ``progress_path`` when given. A restarted
-    load skips weeks the log records and replaces a week that was only partly written.
+    document. The weeks still to load are converted in one pass and checkpointed to the shared
+    folder (so lookups run once even though the rows are both written and counted); then each
+    week's index is replaced from the checkpoint and the week is recorded in the progress log at
+    ``progress_path`` when given. A restarted load skips weeks the log records and replaces a
+    week that was only partly written.
     ``max_weeks`` bounds how many pending weeks one run loads; a later run continues.
     """
     spark = lines.sparkSession
@@ -186,28 +187,34 @@ def converted_weekly_load(
         done = {r["index"] for r in completed_indexes(spark, progress_path).select("index").collect()}
     report = LoadReport(weeks, {w: profile.rows[w] for w in weeks}, profile.invalid_lines,
                         [f"{prefix}-{w}" for w in weeks])
-    for week in weeks:
+    pending = [w for w in weeks if f"{prefix}-{w}" not in done]
+    report.skipped_weeks = [w for w in weeks if w not in pending]
+    if max_weeks is not None:
+        pending = pending[:max_weeks]
+    if not pending:
+        return report
+    # One pass over the feed converts every pending week; the checkpoint (in the shared folder)
+    # holds only those weeks' rows, so each lookup runs once and the per-week writes and counts
+    # read the checkpoint instead of the feed.
+    fares = keep_weeks(decoded_from(parsed), pending)
+    converted = convert_prices(fares, replies, max_retries=max_retries).checkpoint(eager=True)
+    totals = {
+        r[WEEK]: (r["rows"], r["converted"])
+        for r in converted.groupBy(WEEK)
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("conversion_ok")).alias("converted"))
+        .collect()
+    }
+    for week in pending:
         index = f"{prefix}-{week}"
-        if index in done:
-            report.skipped_weeks.append(week)
-            continue
-        if max_weeks is not None and len(report.converted_per_week) >= max_weeks:
-            break
-        fares = keep_weeks(decoded_from(parsed), [week])
-        converted = convert_prices(fares, replies, max_retries=max_retries).checkpoint(eager=True)
-        docs = index_documents(converted, F.lit(index), extra=["conversion_ok", "conversion_error"])
+        rows, ok = totals.get(week, (0, 0))
+        week_rows = converted.where(F.col(WEEK) == week)
+        docs = index_documents(week_rows, F.lit(index), extra=["conversion_ok", "conversion_error"])
         store.write(docs, REPLACE)
-        totals = converted.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("conversion_ok")).alias("converted"),
-        ).first()
-        report.converted_per_week[week] = totals["converted"]
-        report.failed_per_week[week] = totals["rows"] - totals["converted"]
+        report.converted_per_week[week] = ok
+        report.failed_per_week[week] = rows - ok
         if progress_path is not None:
             record = spark.createDataFrame(
-                [(index, week, totals["rows"], totals["converted"], totals["rows"] - totals["converted"],
-                  dt.datetime.now(dt.timezone.utc))],
-                _PROGRESS_SCHEMA,
+                [(index, week, rows, ok, rows - ok, dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA
             )
             write_partitioned(record, progress_path, "index", REPLACE)
     return report
