@@ -55,19 +55,26 @@ def url_calls(replies: DataFrame, max_retries: int = 0) -> DataFrame:
     if max_retries < 0:
         raise ValueError("max_retries must not be negative")
     calls = replies.select("url", F.struct(*_CALL_FIELDS).alias(_CALL))
-    current = calls.groupBy("url").agg(F.min(_CALL).alias(_CALL)).withColumn("attempts", F.lit(1))
+    first = calls.groupBy("url").agg(F.min(_CALL).alias(_CALL))
+    # Step k holds, for URLs whose step k-1 call failed retryably, their next call. Each step is
+    # a partial aggregate over the later calls of the still-retrying URLs only.
+    steps = [first]
     for _ in range(max_retries):
-        retry = current.where(_retryable(F.col(_CALL)))
-        settled = current.where(~_retryable(F.col(_CALL)))
-        later = (
-            calls.join(retry.select("url", F.col(_CALL).alias("_prev"), "attempts"), "url")
+        retrying = steps[-1].where(_retryable(F.col(_CALL))).select("url", F.col(_CALL).alias("_prev"))
+        steps.append(
+            calls.join(retrying, "url")
             .where(F.col(_CALL) > F.col("_prev"))
-            .groupBy("url", "attempts")
+            .groupBy("url")
             .agg(F.min(_CALL).alias(_CALL))
-            .withColumn("attempts", F.col("attempts") + 1)
         )
-        exhausted = retry.join(later.select("url"), "url", "left_anti")
-        current = settled.unionByName(exhausted).unionByName(later.select("url", _CALL, "attempts"))
+    current = first.withColumn("attempts", F.lit(1))
+    for attempt, step in enumerate(steps[1:], start=2):
+        later = step.select("url", F.col(_CALL).alias("_next"))
+        current = current.join(later, "url", "left").select(
+            "url",
+            F.coalesce(F.col("_next"), F.col(_CALL)).alias(_CALL),
+            F.when(F.col("_next").isNotNull(), F.lit(attempt)).otherwise(F.col("attempts")).alias("attempts"),
+        )
     return current.select(
         "url",
         F.col(_CALL).getField("reply_id").alias("reply_id"),
