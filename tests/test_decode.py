@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fareweek.functions.fields import observation_week
 from fareweek.operators.decode import decode_fares, malformed_rows, nulls_as_na, parse_lines
@@ -138,4 +137,3 @@ def test_nulls_as_na(spark):
 def test_validation_filter_keeps_single_split(spark):
     plan = decode_fares(lines_df(spark, [line()]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(") == 1
-    assert F is not None

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from fareweek.functions.prices import conversion_url, price_from_json
 from fareweek.operators.enrich import call_outcomes, convert_prices, url_calls
@@ -128,4 +127,3 @@ def test_convert_prices_keeps_every_row(spark):
     assert (out[3]["trip_price_avg_2"], out[3]["conversion_error"]) == (-1.0, "status")
     assert (out[4]["conversion_error"], out[4]["attempts"]) == ("no_reply", 0)
     assert math.isnan(out[4]["trip_price_avg"])
-    assert F is not None
