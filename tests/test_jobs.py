@@ -113,3 +113,25 @@ def test_streams_survive_restarts(spark, scratch):
     assert counts == {2: 2, 3: 2, 1: 1}
     conv = spark.read.parquet(out + "/conv").collect()
     assert len(conv) == 5 and all(r["conversion_error"] == "no_reply" for r in conv)
+
+
+def test_interrupted_replace_leaves_target_as_before(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from fareweek.operators.documents import index_documents, index_name
+    from fareweek.operators.decode import decode_fares
+
+    store = IndexStore(scratch + "/index")
+    feed = _feed(spark, list(range(1, 21)) + [5])
+    report = jobs.weekly_load(feed, store, mode=REPLACE)
+    before = sorted(tuple(r) for r in store.read(spark).collect())
+    docs = index_documents(decode_fares(feed), index_name("flight2")).where(F.col("index") == "flight2-5")
+    failing = docs.withColumn(
+        "document", F.when(F.col("line_no") == 21, F.raise_error(F.lit("stopped"))).otherwise(F.col("document"))
+    )
+    with pytest.raises(Exception):
+        store.write(failing, REPLACE)
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == before
+    again = jobs.weekly_load(feed, store, mode=REPLACE)
+    assert again.indexes == report.indexes
+    assert sorted(tuple(r) for r in store.read(spark).collect()) == before
