@@ -7,12 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweek.llm.language import identified, trained
+from fareweek.llm.licenses import known_licenses, license_matches
+from fareweek.llm.mixing import mix
 from fareweek.llm.packing import pack
+from fareweek.llm.quality import COUNTS, judged
 from fareweek.llm.repeated_lines import without_repeated_runs
 from fareweek.llm.simhash import near_duplicates
 from fareweek.llm.token_shards import read_token_shards, write_token_shards
+from fareweek.llm.url_filter import HostRule, judge_urls
 from fareweek.session import run_dir
 
+#: Hosts and paths with a settled verdict.
+HOST_RULES = [
+    HostRule("allow", "com"),
+    HostRule("block", "example.com", "/en/"),
+    HostRule("allow", "www.example.com", "/en/"),
+    HostRule("block", "net", "/es/"),
+    HostRule("block", "net", "/fr/"),
+]
+#: The tree that documents are mixed over. Length stands for the domain, which documents do not name.
+MIX_LEVELS = ["case when length(text) >= 10000 then 'long' when length(text) >= 1000 then 'article' else 'note' end", "lang", "source"]
+MIX_WEIGHTS = {MIX_LEVELS[0]: {"long": 3.0, "article": 5.0, "note": 2.0}, "lang": {"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0}}
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -50,3 +67,36 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, less the later copies of line runs of 50 words or more."""
     return without_repeated_runs(table(spark, folder, "documents"), min_words=50)
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Known licence texts and notices in all documents."""
+    return license_matches(table(spark, folder, "documents"), known_licenses(spark))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents of four fifths of the corpus's words, by weight of length, language and source."""
+    return mix(table(spark, folder, "documents"), MIX_LEVELS, MIX_WEIGHTS, share=0.8, epochs=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    docs = judged(table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", *[name for name in COUNTS if name != "n_doubled_words"], "base_failed", "kept")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts on all pages; low quality or toxic labels tell unwanted pages."""
+    labels = table(spark, folder, "labels")
+    unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = labels.select(F.col("doc_id").alias("page_id"), unwanted.alias("unwanted"))
+    return judge_urls(table(spark, folder, "pages"), labels, HOST_RULES)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the three quarters that are not held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    models = trained(docs.filter(~held_out).select("text", "lang"))
+    found = identified(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fits")

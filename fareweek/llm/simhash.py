@@ -192,3 +192,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     return prints.join(by_print, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` less near-duplicates: of each component the document with the smallest ``doc_id`` stays.
+
+    Rows that share a ``doc_id`` count as one document, of which one row stays. Rows without one
+    all stay, as nothing names them.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    firsts = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(firsts, "doc_id").select(*docs.columns).dropDuplicates(["doc_id"])
+    return kept.union(docs.filter("doc_id is null"))
