@@ -66,13 +66,12 @@ KNOWN_TEXTS = [
 ]
 
 
-def plain(line: Column) -> Column:
-    """A line's words in lower case, joined by single spaces; empty for a copyright line.
+def plain(lowered: Column) -> Column:
+    """The words of a lower-case line, joined by single spaces; empty for a copyright line.
 
     A copyright line starts with "copyright", "(c)" or the copyright sign, comment marks aside, and
     does not speak of the copyright notice, holder or owner.
     """
-    lowered = F.lower(line)
     mentioned = lowered.contains("copyright") | lowered.contains("(c)") | lowered.contains("©")
     notice = lowered.rlike(r"^[\s*#/;-]*(?:copyright\b(?!\s+(?:notice|holder|owner))|\(c\)|©)")
     words = F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
@@ -87,7 +86,7 @@ def spelled(words: Column) -> Column:
 
 
 def plain_lines(text: str) -> Column:
-    return F.transform(F.split(text, "\n"), plain)
+    return F.transform(F.split(F.lower(text), "\n"), plain)
 
 
 def whole(lines: Column) -> Column:
