@@ -17,7 +17,7 @@ def components(links: DataFrame) -> DataFrame:
     written to the shared folder. An empty table gives no rows.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
-    before = None
+    edges, before = stored(edges, "links"), None
     while True:
         edges = stored(small_star(large_star(edges)), "components")
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
