@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer.parseInt syntax: an optional sign, then ASCII digits only.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Double.parseDouble syntax: leading/trailing chars up to U+0020, optional sign, then NaN,
 # Infinity, a decimal with optional exponent, or a hexadecimal float with binary exponent;
@@ -23,7 +23,7 @@ DOUBLE_PATTERN = (
     r"NaN|Infinity|"
     r"(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     r"|0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+)[fFdD]?"
-    r")[\x00-\x20]*$"
+    r")[\x00-\x20]*\z"
 )
 
 

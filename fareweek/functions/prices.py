@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DEFAULT_SERVICE_URL = "http://fx.example.test/convert"
+from fareweek.functions.fields import as_double
 
-# A JSON number, the only spelling of a price value (or of a price string) that is accepted.
-JSON_NUMBER_PATTERN = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DEFAULT_SERVICE_URL = "http://fx.example.test/convert"
 
 # Reply bodies are read strictly: no single quotes, no NaN/Infinity tokens.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,14 +29,18 @@ def price_from_json(body: Column | str) -> Column:
     """The converted price in a reply body, or null when the body is unusable.
 
     Accepted: a single JSON object (white space around it aside) whose top-level ``price`` is a
-    number, or a string spelling a plain JSON number. The last ``price`` key wins. Everything
-    else (not JSON, a list, no price, null, booleans, objects, other strings) gives null.
+    number, or a string that spells one by the feed's rules for prices. The last ``price`` key
+    wins. Everything else (not JSON, text after the object, a list, no price, null, booleans,
+    objects, other strings) gives null.
+
+    ``from_json`` stops after the first object, so the body is also read as the only element of a
+    list and as a value between two others: a text that fits both places is one object and no more.
     """
-    b = F.col(body) if isinstance(body, str) else body
-    trimmed = F.trim(b)
+    b = F.btrim(F.col(body) if isinstance(body, str) else body, F.lit(" \t\n\r\f\x0b"))
+    alone = F.json_array_length(F.concat(F.lit("["), b, F.lit("]"))) == 1
+    around = F.from_json(F.concat(F.lit('{"body":'), b, F.lit(',"end":1}')), "body STRING, end INT", _JSON_OPTIONS)
     raw = F.from_json(b, "price STRING", _JSON_OPTIONS).getField("price")
-    is_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(is_object & raw.rlike(JSON_NUMBER_PATTERN), raw.try_cast("double"))
+    return F.when(b.startswith("{") & alone & around.getField("end").isNotNull(), as_double(raw))
 
 
 def outcome_error(status: Column, price: Column) -> Column:

@@ -87,8 +87,7 @@ def url_calls(replies: DataFrame, max_retries: int = 0) -> DataFrame:
 
 def call_outcomes(calls: DataFrame) -> DataFrame:
     """Tag calls (status, body columns) with conversion_ok, trip_price_avg_2, conversion_error."""
-    body = clean_body(F.col("body"))
-    price = price_from_json(body)
+    price = price_from_json("body")
     status = F.col("status")
     ok = status.between(200, 299) & price.isNotNull()
     return calls.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweek.schema import WEEK
@@ -59,3 +59,26 @@ def weeks_changed_since(fares: DataFrame, files: DataFrame, since) -> DataFrame:
         .groupBy(WEEK)
         .agg(F.sum("rows").cast("long").alias("new_rows"), F.min("delivered_at").alias("first_delivered_at"))
     )
+
+
+def route_price_history(fares: DataFrame) -> DataFrame:
+    """Prices per route, trip type, cabin class and week, from the lowest to the highest seen.
+
+    The average weighs each line by its ``aggregation_count``; lines that stand for no observation
+    are left out. A price that is no finite number is left out of its own figure only.
+    """
+
+    def finite(name: str) -> Column:
+        return F.when(~F.isnan(name) & (F.abs(name) != float("inf")), F.col(name))
+
+    average, count = finite("trip_price_avg"), F.col("aggregation_count")
+    return (
+        fares.where(count >= 1)
+        .groupBy("trip_origin_airport_id", "trip_destination_airport_id", "is_trip_one_way", "searched_cabin_class", WEEK)
+        .agg(
+            F.sum(count.cast("long")).alias("observations"),
+            F.min(finite("trip_price_min")).alias("price_min"),
+            F.max(finite("trip_price_max")).alias("price_max"),
+            (F.sum(average * count) / F.sum(F.when(average.isNotNull(), count))).alias("price_avg"),
+        )
+    )

@@ -7,6 +7,7 @@ read back from the target.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,8 @@ from fareweek.plans import jobs
 from fareweek.schema import FARE_COLUMNS, OPTIONAL_COLUMNS, SOURCE_COLUMNS, WEEK
 from fareweek.session import run_dir
 from fareweek.sinks import tables
-from fareweek.sinks.bulk import accept_all, bulk_requests
-from fareweek.sinks.index_store import IndexStore
+from fareweek.sinks.bulk import accept_all, send_bulk
+from fareweek.sinks.index_store import UPSERT, IndexStore
 from fareweek.sources.tables import fare_lines, feed_files, price_replies
 
 DEFAULT_SINCE = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -162,7 +163,7 @@ def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def reply_prices(spark: SparkSession, folder: str) -> DataFrame:
     return price_replies(spark, folder).select(
-        "reply_id", price_expr(enrich.clean_body(F.col("body"))).alias("price")
+        "reply_id", price_expr("body").alias("price")
     )
 
 
@@ -196,11 +197,13 @@ def recombined_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.recombine_outcomes(converted_prices(spark, folder))
 
 
-def week_outcome_summary(spark: SparkSession, folder: str, skip: int = 15, take: int = 2) -> DataFrame:
+def week_outcome_summary(
+    spark: SparkSession, folder: str, skip: int = 15, take: int = 2, max_retries: int = 0
+) -> DataFrame:
     """Rows, converted and failed per week a converted load selects."""
     fares = _fares(spark, folder)
     chosen = weeks.keep_weeks(fares, weeks.select_weeks(fares, skip, take))
-    converted = enrich.convert_prices(chosen, price_replies(spark, folder))
+    converted = enrich.convert_prices(chosen, price_replies(spark, folder), max_retries=max_retries)
     return converted.groupBy(WEEK).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("conversion_ok")).alias("converted"),
@@ -208,6 +211,16 @@ def week_outcome_summary(spark: SparkSession, folder: str, skip: int = 15, take:
     )
 
 
+def week_outcome_summary_retries(spark: SparkSession, folder: str, max_retries: int = 2) -> DataFrame:
+    """The same totals when lookups are retried after transport errors that may pass."""
+    return week_outcome_summary(spark, folder, max_retries=max_retries)
+
+
+def route_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest, highest and average price of every route, trip type and cabin class by week."""
+    return reports.route_price_history(_fares(spark, folder))
+
+
 def conversion_error_causes(spark: SparkSession, folder: str) -> DataFrame:
     failed = enrich.failed_rows(_converted(spark, folder))
     return failed.groupBy(WEEK, "conversion_error").agg(F.count(F.lit(1)).alias("rows"))
@@ -281,12 +294,24 @@ def weekly_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_loaded(spark, store, report.indexes)
 
 
+class StoppingStore(IndexStore):
+    """Stands for a load that is stopped: the second index gets half of its documents, then no more."""
+
+    def write(self, docs: DataFrame, mode: str = tables.APPEND) -> None:
+        second = not self.read(docs.sparkSession).isEmpty()
+        super().write(docs.where(F.crc32("doc_id") % 2 == 0) if second else docs, mode)
+        if second:
+            raise InterruptedError("stopped while writing an index")
+
+
 def converted_load_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """A converted load that stops after its first week, then is restarted and finishes."""
+    """A converted load that stops while it writes its second week, then is restarted and finishes."""
     root = run_dir(spark, "converted-load-resume")
     store = jobs.converted_store(root + "/index")
     args = dict(on_error=jobs.QUARANTINE, quarantine_path=root + "/quarantine", progress_path=root + "/progress")
-    jobs.converted_weekly_load(fare_lines(spark, folder), price_replies(spark, folder), store, max_weeks=1, **args)
+    stopping = StoppingStore(store.path, store.side_columns)
+    with contextlib.suppress(InterruptedError):
+        jobs.converted_weekly_load(fare_lines(spark, folder), price_replies(spark, folder), stopping, **args)
     report = jobs.converted_weekly_load(fare_lines(spark, folder), price_replies(spark, folder), store, **args)
     return jobs.read_loaded(spark, store, report.indexes)
 
@@ -298,7 +323,7 @@ def upsert_weekly_documents(spark: SparkSession, folder: str) -> DataFrame:
     report = None
     for _ in range(2):
         report = jobs.weekly_load(fare_lines(spark, folder), store, on_error=jobs.QUARANTINE,
-                                  quarantine_path=root + "/quarantine", mode=tables.REPLACE)
+                                  quarantine_path=root + "/quarantine", mode=UPSERT)
     return store.read(spark, report.indexes).select(*SOURCE_COLUMNS, "index", "doc_id", "document")
 
 
@@ -317,7 +342,7 @@ def bulk_index_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk requests (<= 1000 documents, <= 1 MB) for every fare document, against a transport
     that accepts all; one row per request."""
     docs = documents.index_documents(_fares(spark, folder), documents.index_name(documents.ALL_WEEKS_PREFIX))
-    return bulk_requests(docs, accept_all)
+    return send_bulk(docs, accept_all)
 
 
 def ingest_fares(spark: SparkSession, folder: str) -> DataFrame:

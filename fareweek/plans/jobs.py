@@ -33,7 +33,6 @@ from fareweek.sinks.index_store import IndexStore
 from fareweek.sinks.tables import (
     APPEND,
     REPLACE,
-    read_fare_table,
     read_partitioned,
     write_fare_table,
     write_partitioned,
@@ -166,7 +165,6 @@ def converted_weekly_load(
     quarantine_path: str | None = None,
     progress_path: str | None = None,
     max_retries: int = 0,
-    max_weeks: int | None = None,
 ) -> LoadReport:
     """Load the ``take`` weeks before the ``skip`` latest, converting each average price.
 
@@ -175,22 +173,20 @@ def converted_weekly_load(
     folder (so lookups run once even though the rows are both written and counted); then each
     week's index is replaced from the checkpoint and the week is recorded in the progress log at
     ``progress_path`` when given. A restarted load skips weeks the log records and replaces a
-    week that was only partly written.
-    ``max_weeks`` bounds how many pending weeks one run loads; a later run continues.
+    week that was only partly written, and loads a week again when the feed now has other rows of it
+    than the log records.
     """
     spark = lines.sparkSession
     parsed = parse_lines(lines)
     profile = _validate(parsed, on_error, quarantine_path)
     weeks = profile.select(skip, take)
-    done: set[str] = set()
+    done: dict[str, int] = {}
     if progress_path is not None:
-        done = {r["index"] for r in completed_indexes(spark, progress_path).select("index").collect()}
+        done = {r["index"]: r["rows"] for r in completed_indexes(spark, progress_path).collect()}
     report = LoadReport(weeks, {w: profile.rows[w] for w in weeks}, profile.invalid_lines,
                         [f"{prefix}-{w}" for w in weeks])
-    pending = [w for w in weeks if f"{prefix}-{w}" not in done]
+    pending = [w for w in weeks if done.get(f"{prefix}-{w}") != profile.rows[w]]
     report.skipped_weeks = [w for w in weeks if w not in pending]
-    if max_weeks is not None:
-        pending = pending[:max_weeks]
     if not pending:
         return report
     # One pass over the feed converts every pending week; the checkpoint (in the shared folder)
@@ -246,28 +242,19 @@ def incremental_ingest(
 ) -> list[int]:
     """Merge files delivered after ``since`` into a typed table built from the earlier ones.
 
-    Only weeks that new files touch are rebuilt: each from the table's rows of that week that
-    come from earlier files, plus the new files' valid lines of the week, swapped in by dynamic
-    partition overwrite. Other week partitions are not rewritten. The old rows are checkpointed
-    to the shared folder first, since a job cannot overwrite the partitions it reads. Rows of new
-    files already in the table are replaced, not doubled, so a rerun is harmless. Invalid lines
-    of new files are appended to the quarantine. Returns the rebuilt weeks.
+    Only weeks that new files touch are rebuilt, each from the valid lines of all files, and swapped
+    in by dynamic partition overwrite; other week partitions are not rewritten. The table itself is
+    never read, so a run that was stopped while it replaced partitions is made good by the next one.
+    The quarantine is rewritten with the invalid lines of all files. Returns the rebuilt weeks.
     """
-    spark = lines.sparkSession
     new_files = files.where(F.col("delivered_at") > F.lit(since)).select("file_name")
-    parsed_new = parse_lines(lines.join(new_files, "file_name", "left_semi"))
-    new_fares = decoded_from(parsed_new)
+    new_fares = decoded_from(parse_lines(lines.join(new_files, "file_name", "left_semi")))
     changed = weeks_changed_since(new_fares, files, since)
     weeks = sorted(r[WEEK] for r in changed.select(WEEK).collect())
-    write_quarantine(malformed_from(parsed_new), quarantine_path, "append")
+    parsed = parse_lines(lines)
+    write_quarantine(malformed_from(parsed), quarantine_path)
     if weeks:
-        kept = (
-            keep_weeks(read_fare_table(spark, table_path), weeks)
-            .join(new_files, "file_name", "left_anti")
-            .checkpoint(eager=True)
-        )
-        rebuilt = kept.unionByName(keep_weeks(new_fares, weeks))
-        write_fare_table(rebuilt, table_path, REPLACE)
+        write_fare_table(keep_weeks(decoded_from(parsed), weeks), table_path, REPLACE)
     return weeks
 
 

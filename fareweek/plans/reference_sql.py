@@ -8,12 +8,13 @@ field, ``FARES`` keeps the valid lines.
 
 from __future__ import annotations
 
-from fareweek.functions.fields import DOUBLE_PATTERN
 from fareweek.functions.prices import DEFAULT_SERVICE_URL
 from fareweek.schema import FARE_COLUMNS, FEED_FIELDS, OPTIONAL_COLUMNS
 
 _INT_RE = "[+-]?[0-9]+"
-_DOUBLE_RE = DOUBLE_PATTERN[1:-1]
+_DECIMAL_RE = r"([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_HEX_RE = r"0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+_DOUBLE_RE = rf"[\x00-\x20]*[+-]?(NaN|Infinity|({_DECIMAL_RE}|{_HEX_RE})[fFdD]?)[\x00-\x20]*"
 
 
 def _field_sql(pos: int, name: str, kind: str) -> tuple[str, str]:
@@ -73,12 +74,12 @@ def _selected(skip: int, take: int) -> str:
 
 
 def _with(*ctes: str) -> str:
-    return "WITH " + ", ".join((DECODER_CTES,) + ctes) + " "
+    return "WITH " + ", ".join((DECODER_CTES, *ctes)) + " "
 
 
 # Reply handling: first call per URL, JSON price, outcome.
 def _price_of(body: str) -> str:
-    """The price in a reply body: a top-level JSON number, or a string spelling one."""
+    """The price in a reply body: a top-level JSON number, or a string that spells one as fares do."""
     b = f"trim({body})"
     price = f"json_extract({b}, '$.price')"
     text = f"json_extract_string({b}, '$.price')"
@@ -86,15 +87,15 @@ def _price_of(body: str) -> str:
         f"CASE WHEN json_valid({b}) AND json_type({b}) = 'OBJECT' THEN "
         f"CASE WHEN json_type({price}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN CAST({text} AS DOUBLE) "
         f"WHEN json_type({price}) = 'VARCHAR' AND "
-        f"regexp_full_match({text}, '-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?') "
-        f"THEN CAST({text} AS DOUBLE) END END"
+        f"regexp_full_match({text}, '{_DOUBLE_RE}') "
+        f"THEN TRY_CAST(regexp_replace(trim({text}), '[dDfF]$', '') AS DOUBLE) END END"
     )
 
 
 _CALLS = (
-    "calls AS (SELECT url, reply_id, status, error, coalesce(regexp_replace(body, '[\\r\\n]', '', 'g'), '') AS body, "
+    "calls AS (SELECT url, reply_id, status, error, coalesce(regexp_replace(body, '[\\r\\n]', '', 'g'), '') AS body, body AS raw_body, "
     "row_number() OVER (PARTITION BY url ORDER BY requested_at, reply_id) AS k FROM price_replies), "
-    f"priced AS (SELECT *, {_price_of('body')} AS price FROM calls), "
+    f"priced AS (SELECT *, {_price_of('raw_body')} AS price FROM calls), "
     "outcome AS (SELECT *, coalesce(status BETWEEN 200 AND 299 AND price IS NOT NULL, false) AS ok, "
     "CASE WHEN status IS NULL THEN 'transport' WHEN status < 200 OR status > 299 THEN 'status' "
     "WHEN price IS NULL THEN 'body' END AS cause FROM priced)"
@@ -178,6 +179,14 @@ SQL: dict[str, str] = {
     + "SELECT observation_week, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE conversion_ok) AS BIGINT) "
     "AS converted, CAST(count(*) FILTER (WHERE NOT conversion_ok) AS BIGINT) AS failed FROM converted "
     "WHERE observation_week IN (SELECT observation_week FROM selected) GROUP BY observation_week",
+    "route_price_history": _with()
+    + "SELECT trip_origin_airport_id, trip_destination_airport_id, is_trip_one_way, searched_cabin_class, observation_week, "
+    "CAST(sum(aggregation_count) AS BIGINT) AS observations, "
+    "min(trip_price_min) FILTER (WHERE isfinite(trip_price_min)) AS price_min, "
+    "max(trip_price_max) FILTER (WHERE isfinite(trip_price_max)) AS price_max, "
+    "sum(trip_price_avg * aggregation_count) FILTER (WHERE isfinite(trip_price_avg)) "
+    "/ sum(aggregation_count) FILTER (WHERE isfinite(trip_price_avg)) AS price_avg "
+    "FROM fares WHERE aggregation_count >= 1 GROUP BY ALL",
     "conversion_error_causes": _with(_URLS, _CALLS, _CONVERTED)
     + "SELECT observation_week, conversion_error, CAST(count(*) AS BIGINT) AS rows FROM converted "
     "WHERE NOT conversion_ok GROUP BY 1, 2",

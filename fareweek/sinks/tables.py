@@ -3,8 +3,9 @@
 Writes are clustered with the ``rebalance`` hint on the partition column, so each week (or
 index) is written by few tasks into few files, while AQE splits a week that is too large for
 one task. ``replace`` writes use dynamic partition overwrite: only the partitions present in
-the written data are swapped in, atomically at job commit, and all other partitions stay as
-they were. A failed or killed write leaves the target as before.
+the written data are swapped in and all other partitions stay as they were. A write that fails
+before its commit leaves the target as before. The commit replaces one partition after another, so
+a job killed just then must run again; jobs rebuild partitions from their sources for that reason.
 """
 
 from __future__ import annotations

@@ -10,6 +10,17 @@ class Recorder:
         return 200, '{"errors": false, "items": []}'
 
 
+class Busy:
+    """A transport that refuses the first requests."""
+
+    def __init__(self, refusals):
+        self.refusals = refusals
+
+    def __call__(self, body):
+        self.refusals -= 1
+        return (503, "busy") if self.refusals >= 0 else (200, '{"errors": false, "items": []}')
+
+
 class FakeService:
     """A made-up in-process price service: 0.5 x price, fails when floor(price) % 7 == 0, and
     resets the connection on the first call of prices ending in .25. Every call is logged to a

@@ -72,6 +72,9 @@ def test_extra_fields_ignored(spark):
         (line(f3="1e2"), 3),
         (line(f3="2147483648"), 3),
         (line(f3=" 5"), 3),
+        (line(f3="5\r"), 3),
+        (line(f10="5\r"), 10),
+        (line(f28="5\r"), 28),
         (line(f10=" "), 10),
         (line(f10="n/a"), 10),
         (line(f17="NULL"), 17),

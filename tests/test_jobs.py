@@ -5,7 +5,8 @@ import os
 import pytest
 
 from fareweek.plans import jobs
-from fareweek.sinks.index_store import IndexStore
+from fareweek.plans.catalog import StoppingStore
+from fareweek.sinks.index_store import UPSERT, IndexStore
 from fareweek.sinks.tables import REPLACE, read_fare_table, read_quarantine
 from fareweek.streaming.ingest import convert_stream, feed_stream, ingest_stream, week_counts_stream
 from tests.helpers import line, lines_df
@@ -51,14 +52,40 @@ def test_converted_load_resumes_after_stop(spark, scratch):
     store = jobs.converted_store(scratch + "/index")
     args = dict(on_error=jobs.QUARANTINE, quarantine_path=scratch + "/q", progress_path=scratch + "/p")
     feed = _feed(spark, range(1, 21))
-    first = jobs.converted_weekly_load(feed, replies, store, max_weeks=1, **args)
-    assert list(first.converted_per_week) == [4]
+    with pytest.raises(InterruptedError):
+        jobs.converted_weekly_load(feed, replies, StoppingStore(store.path, store.side_columns), **args)
     second = jobs.converted_weekly_load(feed, replies, store, **args)
     assert second.skipped_weeks == [4] and list(second.converted_per_week) == [5]
     rows = jobs.read_loaded(spark, store, second.indexes).collect()
     assert len(rows) == 2 and all(r["trip_price_avg_2"] == 1000.5 and r["conversion_ok"] for r in rows)
 
 
+def test_finished_week_with_new_lines_is_loaded_again(spark, scratch):
+    replies = spark.createDataFrame([], "reply_id long, requested_at timestamp, url string, status int, body string, error string")
+    store = jobs.converted_store(scratch + "/index")
+    for weeks, loaded in ((range(1, 21), [4, 5]), ([*range(1, 21), 5], [5])):
+        report = jobs.converted_weekly_load(_feed(spark, weeks), replies, store, progress_path=scratch + "/p")
+        assert list(report.converted_per_week) == loaded
+    assert jobs.read_loaded(spark, store, ["%s-5" % jobs.CONVERTED_PREFIX]).count() == 2
+
+
+def test_upsert_keeps_documents_that_a_partial_feed_lacks(spark, scratch):
+    store = IndexStore(scratch + "/index")
+    feed = _feed(spark, [*range(1, 21), 5, 5])
+    jobs.weekly_load(feed, store, mode=UPSERT)
+    before = sorted(tuple(r) for r in store.read(spark).collect())
+    jobs.weekly_load(feed.where("line_no <> 21"), store, mode=UPSERT)
+    assert len(before) == 3 and sorted(tuple(r) for r in store.read(spark).collect()) == before
+
+
+@pytest.mark.parametrize("load, indexes", [(jobs.single_index_load, 1), (jobs.all_weeks_load, 3)])
+def test_whole_history_loads_of_a_clean_feed(spark, scratch, load, indexes):
+    store = IndexStore(scratch + "/index")
+    report = load(_feed(spark, [1, 2, 2, 3]), store)
+    assert len(report.indexes) == indexes
+    assert jobs.read_loaded(spark, store, report.indexes).count() == 4
+
+
 def test_incremental_ingest_rebuilds_only_touched_weeks(spark, scratch):
     old = [("old.gz", i + 1, line(f0=str(7 * (w - 1) + 3))) for i, w in enumerate([1, 2, 3])]
     new = [("new.gz", 1, line(f0=str(7 * (2 - 1) + 3))), ("new.gz", 2, "junk")]
@@ -98,6 +125,8 @@ def test_streams_survive_restarts(spark, scratch):
     ]
     for name, values in deliveries:
         _deliver(landing, name, values)
+        if name.endswith("b.gz"):  # a late file, dated long before the others
+            os.utime(os.path.join(landing, name), (1.6e9, 1.6e9))
         queries = ingest_stream(feed_stream(spark, landing), out + "/fares", out + "/q", out + "/ck")
         queries.append(week_counts_stream(feed_stream(spark, landing), out + "/counts", out + "/ck-counts"))
         queries.append(convert_stream(feed_stream(spark, landing), replies, out + "/conv", out + "/ck-conv"))

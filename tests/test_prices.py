@@ -28,6 +28,16 @@ REPLY_SCHEMA = "reply_id long, requested_at timestamp, url string, status int, b
         ("{'price':3}", None),
         ('{"price":{"a":1}}', None),
         ('{"price":"cheap"}', None),
+        ('{"price":"1e2"}', 100.0),
+        ('{"price":" 7 "}', 7.0),
+        ('{"price":"1,5"}', None),
+        ('\t{"price":1.5}\r\n', 1.5),
+        ('{"price":1.5} junk}', None),
+        ('{"price":1.5}{"x":2}', None),
+        ('{"price":1.5},{"x":2}', None),
+        ('{"price":1.5},"x":{}', None),
+        ('{"price":1\n2}', None),
+        ('{"price":1,\n"x":2}', 1.0),
         ("<html><body>Service Unavailable</body></html>", None),
     ],
 )

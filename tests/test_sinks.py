@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fareweek.sinks.bulk import bulk_requests, failed_items
@@ -7,7 +9,7 @@ from fareweek.sinks.index_store import IndexStore
 from fareweek.sinks.tables import APPEND, REPLACE, read_partitioned, write_partitioned
 from pyspark.sql import types as T
 
-from tests.fakes import Recorder
+from tests.fakes import Busy, Recorder
 
 
 def _docs(spark, n, size):
@@ -29,6 +31,12 @@ def test_bulk_flushes_at_one_megabyte(spark):
     assert all(r["bytes"] <= 1 << 20 for r in log)
 
 
+def test_refused_requests_are_sent_again_and_then_fail(spark):
+    assert bulk_requests(_docs(spark, 5, 1), Busy(2), pause=0).first()["status"] == 200
+    with pytest.raises(Exception, match="refused 4 times, last with status 503"):
+        bulk_requests(_docs(spark, 5, 1), Busy(9), pause=0).collect()
+
+
 def test_failed_items_in_successful_reply():
     reply = json.dumps({"errors": True, "items": [{"index": {"status": 201}}, {"index": {"status": 400}}]})
     assert failed_items(200, reply) == 1
