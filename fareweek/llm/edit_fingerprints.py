@@ -100,18 +100,18 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.lit(float(SAMPLES))
 
 
-def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 8, bands: int = 8) -> DataFrame:
+def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 10, bands: int = 12) -> DataFrame:
     """``fingerprint`` and ``group``, the smallest of the fingerprints that it is linked with.
 
     Fingerprints meet when they agree on a whole band of sampled digits. Each bucket's smallest
-    member is compared with the others; those that are not alike stay and meet again without it,
-    until every bucket is used up. So a bucket never gives all its pairs, and none of its members
-    goes without a comparison. Two fingerprints at 0.9 share a band with a chance of 99 in 100.
+    member is compared with all others. Those that are not alike meet again without it, where they
+    agree on four more digits, until no bucket is left. So a bucket never gives all its pairs and
+    falls apart fast. Two fingerprints at 0.9 share a band with a chance of 99 in 100.
     """
     known = stored(prints.select("fingerprint").distinct().withColumn("id", F.xxhash64("fingerprint")), "edit-prints")
     keys = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * band, band)) for i in range(bands)]
     members = known.select("id", F.explode(F.array(*keys)).alias("bucket"))
-    alike = None
+    alike, step = None, 0
     while True:
         buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).filter("size > 1")
         members = stored(members.join(buckets.drop("size"), "bucket").filter("id <> leader"), "edit-buckets")
@@ -120,9 +120,12 @@ def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 8,
         pairs = members.select("id", "leader").distinct()
         pairs = pairs.join(known.withColumnRenamed("fingerprint", "own"), "id")
         pairs = pairs.join(known.select(F.col("id").alias("leader"), F.col("fingerprint").alias("other")), "leader")
-        found = stored(pairs.filter(likeness(F.col("own"), F.col("other")) >= min_likeness).select("id", "leader"), "edit-links")
+        near = likeness(F.col("own"), F.col("other")) >= min_likeness
+        compared = stored(pairs.select("id", "leader", near.alias("near"), F.substring("own", 1 + step % SAMPLES, 4).alias("more")), "edit-links")
+        found = compared.filter("near").select("id", "leader")
         alike = found if alike is None else alike.union(found)
-        members = members.join(found, ["id", "leader"], "left_anti").drop("leader")
+        apart = members.join(compared.filter("not near"), ["id", "leader"])
+        members, step = apart.select("id", F.xxhash64("bucket", "more").alias("bucket")), step + 4
     if alike is None:
         return known.select("fingerprint", F.col("fingerprint").alias("group"))
     linked = components(alike.toDF("a", "b")).withColumnRenamed("node", "id")

@@ -39,7 +39,9 @@ def trained_dictionary(
             ids = [encoder.encode(text)[:sample_bytes] for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
-    picked = docs.orderBy(F.xxhash64("doc_id")).limit(sample_docs).select(F.col("text").cast("binary"))
+    order = F.xxhash64("doc_id")
+    first = [row.pick for row in docs.select(order.alias("pick")).orderBy("pick").limit(sample_docs).collect()]
+    picked = docs.filter(order.isin(first)).select(F.col("text").cast("binary")).limit(sample_docs)
     samples = [bytes(row.ids) for row in picked.mapInArrow(encode, "ids binary").collect() if len(row.ids) >= 8]
     if len(samples) < 10 or sum(map(len, samples)) < 10 * 1024:
         return b""
