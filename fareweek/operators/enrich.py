@@ -45,6 +45,19 @@ def _retryable(call: Column) -> Column:
     return status.isNull() & ~error.rlike(NOT_RETRYABLE_PATTERN)
 
 
+def _next_calls(calls: DataFrame, before: DataFrame) -> DataFrame:
+    """Per URL of ``before``, the earliest call after the one it holds."""
+    later = calls.join(before.select("url", F.col(_CALL).alias("_prev")), "url").where(F.col(_CALL) > F.col("_prev"))
+    return later.groupBy("url").agg(F.min(_CALL).alias(_CALL))
+
+
+def second_calls(replies: DataFrame) -> DataFrame:
+    """Per URL called more than once, its second call: url, status, body, error, attempts."""
+    calls = replies.select("url", F.struct(*_CALL_FIELDS).alias(_CALL))
+    second = _next_calls(calls, calls.groupBy("url").agg(F.min(_CALL).alias(_CALL)))
+    return second.select("url", *[f"{_CALL}.{name}" for name in ("status", "body", "error")], F.lit(2).alias("attempts"))
+
+
 def url_calls(replies: DataFrame, max_retries: int = 0) -> DataFrame:
     """Per URL, the call a lookup ends on, and how many calls it used.
 
@@ -60,13 +73,7 @@ def url_calls(replies: DataFrame, max_retries: int = 0) -> DataFrame:
     # a partial aggregate over the later calls of the still-retrying URLs only.
     steps = [first]
     for _ in range(max_retries):
-        retrying = steps[-1].where(_retryable(F.col(_CALL))).select("url", F.col(_CALL).alias("_prev"))
-        steps.append(
-            calls.join(retrying, "url")
-            .where(F.col(_CALL) > F.col("_prev"))
-            .groupBy("url")
-            .agg(F.min(_CALL).alias(_CALL))
-        )
+        steps.append(_next_calls(calls, steps[-1].where(_retryable(F.col(_CALL)))))
     current = first.withColumn("attempts", F.lit(1))
     for attempt, step in enumerate(steps[1:], start=2):
         later = step.select("url", F.col(_CALL).alias("_next"))

@@ -316,6 +316,17 @@ def converted_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_loaded(spark, store, report.indexes)
 
 
+def repaired_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """A converted load whose failed rows are then looked up once more, with each URL's second call."""
+    root = run_dir(spark, "repaired-conversions")
+    store = jobs.converted_store(root + "/index")
+    replies = price_replies(spark, folder)
+    report = jobs.converted_weekly_load(fare_lines(spark, folder), replies, store, on_error=jobs.QUARANTINE,
+                                        quarantine_path=root + "/quarantine")
+    jobs.repair_failed_conversions(spark, store, enrich.second_calls(replies), report.indexes)
+    return jobs.read_loaded(spark, store, report.indexes)
+
+
 def upsert_weekly_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Index the chosen week's documents by id twice; the index keeps one document per line."""
     root = run_dir(spark, "upsert-weekly")

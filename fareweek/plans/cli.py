@@ -1,13 +1,18 @@
 """Command-line entry points for the loads.
 
-    python -m fareweek.plans.cli weekly-load --input FEED... --target DIR [--skip 15 --take 1
-        --prefix flight2 --quarantine DIR --replace]
-    python -m fareweek.plans.cli converted-load --input FEED... --replies TABLE --target DIR
-        [--skip 15 --take 2 --prefix flight_price --quarantine DIR --progress DIR --max-retries 0]
+    python -m fareweek.plans.cli weekly-load --input FEED... (--target DIR | --search URL)
+        [--skip 15 --take 1 --prefix flight2 --quarantine DIR --replace]
+    python -m fareweek.plans.cli converted-load --input FEED... (--target DIR | --search URL)
+        (--replies TABLE | --service URL) [--skip 15 --take 2 --prefix flight_price
+        --quarantine DIR --progress DIR --max-retries 0]
+    python -m fareweek.plans.cli history-load --input FEED... (--target DIR | --search URL)
+        [--prefix flight --single-index --quarantine DIR --replace] [--skip N --take N]
     python -m fareweek.plans.cli ingest --input FEED... --table DIR --quarantine DIR
 
 Inputs are gzip feed files or folders; ``--root`` names the folder file names are taken relative
-to. The loads print the weeks loaded and their row counts (and converted/failed totals) as JSON.
+to. ``--search`` sends documents to a search cluster in bulk requests, ``--service`` asks the live
+price service. The loads print the weeks loaded and their row counts (and converted/failed totals)
+as JSON.
 """
 
 from __future__ import annotations
@@ -18,16 +23,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from fareweek.functions.prices import DEFAULT_SERVICE_URL
+from fareweek.operators.service import HttpGet
 from fareweek.plans import jobs
+from fareweek.sinks.bulk import HttpTransport, SearchCluster
 from fareweek.sinks.index_store import IndexStore
 from fareweek.sinks.tables import APPEND, REPLACE
 from fareweek.sources.feed import read_feed
 
+# Of each load: weeks skipped and taken (none for the whole history) and the index prefix.
+LOADS = {"weekly-load": (15, 1, "flight2"), "converted-load": (15, 2, "flight_price"), "history-load": (None, None, "flight")}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fareweek")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("weekly-load", "converted-load", "ingest"):
+    for name in (*LOADS, "ingest"):
         p = sub.add_parser(name)
         p.add_argument("--input", nargs="+", required=True)
         p.add_argument("--root")
@@ -36,14 +47,21 @@ def _parser() -> argparse.ArgumentParser:
         if name == "ingest":
             p.add_argument("--table", required=True)
             continue
-        p.add_argument("--target", required=True)
-        p.add_argument("--skip", type=int, default=15)
-        p.add_argument("--take", type=int, default=1 if name == "weekly-load" else 2)
-        p.add_argument("--prefix", default="flight2" if name == "weekly-load" else "flight_price")
-        if name == "weekly-load":
+        to = p.add_mutually_exclusive_group(required=True)
+        to.add_argument("--target")
+        to.add_argument("--search")
+        skip, take, prefix = LOADS[name]
+        p.add_argument("--skip", type=int, default=skip)
+        p.add_argument("--take", type=int, default=take)
+        p.add_argument("--prefix", default=prefix)
+        if name != "converted-load":
             p.add_argument("--replace", action="store_true")
-        else:
-            p.add_argument("--replies", required=True)
+        if name == "history-load":
+            p.add_argument("--single-index", action="store_true")
+        if name == "converted-load":
+            prices = p.add_mutually_exclusive_group(required=True)
+            prices.add_argument("--replies")
+            prices.add_argument("--service")
             p.add_argument("--progress")
             p.add_argument("--max-retries", type=int, default=0)
     return parser
@@ -61,16 +79,24 @@ def main(argv: list[str] | None = None) -> int:
             jobs.ingest_fares(lines, args.table, args.quarantine)
             print(json.dumps({"table": args.table}))
             return 0
-        if args.command == "weekly-load":
-            report = jobs.weekly_load(
-                lines, IndexStore(args.target), args.skip, args.take, args.prefix, on_error,
-                args.quarantine, REPLACE if args.replace else APPEND,
-            )
-        else:
+        if args.command == "converted-load":
             report = jobs.converted_weekly_load(
-                lines, spark.read.parquet(args.replies), jobs.converted_store(args.target), args.skip,
-                args.take, args.prefix, on_error, args.quarantine, args.progress, args.max_retries,
+                lines, spark.read.parquet(args.replies) if args.replies else HttpGet(),
+                SearchCluster(HttpTransport(args.search)) if args.search else jobs.converted_store(args.target),
+                args.skip, args.take, args.prefix, on_error, args.quarantine, args.progress, args.max_retries,
+                args.service or DEFAULT_SERVICE_URL,
             )
+        else:
+            store = SearchCluster(HttpTransport(args.search)) if args.search else IndexStore(args.target)
+            mode = REPLACE if args.replace else APPEND
+            if args.command == "weekly-load":
+                report = jobs.weekly_load(
+                    lines, store, args.skip, args.take, args.prefix, on_error, args.quarantine, mode
+                )
+            else:
+                load = jobs.single_index_load if args.single_index else jobs.all_weeks_load
+                weeks = None if args.take is None else (args.skip or 0, args.take)
+                report = load(lines, store, args.prefix, on_error, args.quarantine, mode, weeks)
     except jobs.MalformedFeedError as exc:
         print(json.dumps({"error": str(exc), "invalid_lines": exc.invalid_lines}), file=sys.stderr)
         return 2

@@ -12,10 +12,11 @@ import datetime as dt
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fareweek.functions.prices import DEFAULT_SERVICE_URL
 from fareweek.operators.decode import decoded_from, malformed_from, parse_lines
 from fareweek.operators.documents import (
     ALL_WEEKS_PREFIX,
@@ -25,11 +26,14 @@ from fareweek.operators.documents import (
     index_name,
     parse_documents,
 )
-from fareweek.operators.enrich import convert_prices
+from fareweek.operators.enrich import convert_prices, convert_with_calls
 from fareweek.operators.reports import weeks_changed_since
+from fareweek.operators.service import Transport, convert_prices_live
 from fareweek.operators.weeks import DEFAULT_SKIP, WeekProfile, keep_weeks, week_profile
 from fareweek.schema import FARE_COLUMNS, SOURCE_COLUMNS, WEEK
-from fareweek.sinks.index_store import IndexStore
+from fareweek.session import stored
+from fareweek.sinks.bulk import SearchCluster
+from fareweek.sinks.index_store import UPSERT, IndexStore
 from fareweek.sinks.tables import (
     APPEND,
     REPLACE,
@@ -81,7 +85,7 @@ def _validate(parsed: DataFrame, on_error: str, quarantine_path: str | None) ->
 
 def weekly_load(
     lines: DataFrame,
-    store: IndexStore,
+    store: IndexStore | SearchCluster,
     skip: int = DEFAULT_SKIP,
     take: int = 1,
     prefix: str = PLAIN_PREFIX,
@@ -108,28 +112,41 @@ def weekly_load(
 
 
 def single_index_load(
-    lines: DataFrame, store: IndexStore, index: str = ALL_WEEKS_PREFIX, on_error: str = FAIL,
-    quarantine_path: str | None = None, mode: str = APPEND,
+    lines: DataFrame, store: IndexStore | SearchCluster, index: str = ALL_WEEKS_PREFIX, on_error: str = FAIL,
+    quarantine_path: str | None = None, mode: str = APPEND, weeks: tuple[int, int] | None = None,
 ) -> LoadReport:
-    """Load every valid line into one index, without week selection."""
-    parsed = parse_lines(lines)
-    profile = _validate(parsed, on_error, quarantine_path)
-    if profile.row_count:
-        store.write(index_documents(decoded_from(parsed), F.lit(index)), mode)
-    return LoadReport(profile.weeks, dict(profile.rows), profile.invalid_lines, [index])
+    """Load every valid line into one index; ``weeks``, as (skip, take), narrows the history."""
+    report = _history_load(lines, store, F.lit(index), on_error, quarantine_path, mode, weeks)
+    report.indexes = [index]
+    return report
 
 
 def all_weeks_load(
-    lines: DataFrame, store: IndexStore, prefix: str = ALL_WEEKS_PREFIX, on_error: str = FAIL,
-    quarantine_path: str | None = None, mode: str = APPEND,
+    lines: DataFrame, store: IndexStore | SearchCluster, prefix: str = ALL_WEEKS_PREFIX, on_error: str = FAIL,
+    quarantine_path: str | None = None, mode: str = APPEND, weeks: tuple[int, int] | None = None,
+) -> LoadReport:
+    """Route every valid line to the index of its own week, all weeks in one write pass.
+
+    ``weeks``, as (skip, take), narrows the history to the ``take`` weeks before the ``skip`` latest.
+    """
+    report = _history_load(lines, store, index_name(prefix), on_error, quarantine_path, mode, weeks)
+    report.indexes = [f"{prefix}-{w}" for w in report.weeks]
+    return report
+
+
+def _history_load(
+    lines: DataFrame, store: IndexStore | SearchCluster, index: Column, on_error: str,
+    quarantine_path: str | None, mode: str, weeks: tuple[int, int] | None,
 ) -> LoadReport:
-    """Route every valid line to the index of its own week, all weeks in one write pass."""
     parsed = parse_lines(lines)
     profile = _validate(parsed, on_error, quarantine_path)
-    if profile.row_count:
-        store.write(index_documents(decoded_from(parsed), index_name(prefix)), mode)
-    indexes = [f"{prefix}-{w}" for w in profile.weeks]
-    return LoadReport(profile.weeks, dict(profile.rows), profile.invalid_lines, indexes)
+    fares, chosen = decoded_from(parsed), profile.weeks
+    if weeks is not None:
+        chosen = profile.select(*weeks)
+        fares = keep_weeks(fares, chosen)
+    if chosen:
+        store.write(index_documents(fares, index), mode)
+    return LoadReport(chosen, {w: profile.rows[w] for w in chosen}, profile.invalid_lines, [])
 
 
 def converted_store(path: str) -> IndexStore:
@@ -156,8 +173,8 @@ def completed_indexes(spark: SparkSession, progress_path: str) -> DataFrame:
 
 def converted_weekly_load(
     lines: DataFrame,
-    replies: DataFrame,
-    store: IndexStore,
+    prices: DataFrame | Transport,
+    store: IndexStore | SearchCluster,
     skip: int = DEFAULT_SKIP,
     take: int = 2,
     prefix: str = CONVERTED_PREFIX,
@@ -165,9 +182,11 @@ def converted_weekly_load(
     quarantine_path: str | None = None,
     progress_path: str | None = None,
     max_retries: int = 0,
+    service_url: str = DEFAULT_SERVICE_URL,
 ) -> LoadReport:
     """Load the ``take`` weeks before the ``skip`` latest, converting each average price.
 
+    ``prices`` is a log of the price service's replies, or a transport that calls the live service.
     Converted and failed rows go to the same weekly index; the outcome columns sit beside the
     document. The weeks still to load are converted in one pass and checkpointed to the shared
     folder (so lookups run once even though the rows are both written and counted); then each
@@ -193,7 +212,8 @@ def converted_weekly_load(
     # holds only those weeks' rows, so each lookup runs once and the per-week writes and counts
     # read the checkpoint instead of the feed.
     fares = keep_weeks(decoded_from(parsed), pending)
-    converted = convert_prices(fares, replies, max_retries=max_retries).checkpoint(eager=True)
+    convert = convert_prices if isinstance(prices, DataFrame) else convert_prices_live
+    converted = convert(fares, prices, service_url, max_retries).checkpoint(eager=True)
     totals = {
         r[WEEK]: (r["rows"], r["converted"])
         for r in converted.groupBy(WEEK)
@@ -216,6 +236,24 @@ def converted_weekly_load(
     return report
 
 
+def repair_failed_conversions(
+    spark: SparkSession, store: IndexStore, calls: DataFrame, indexes: list[str], service_url: str = DEFAULT_SERVICE_URL
+) -> DataFrame:
+    """Give rows of a converted load that are marked as failed the outcome of a new lookup.
+
+    ``calls`` holds the new calls by URL (url, status, body, error, attempts). Failed rows with a
+    call are updated in place, even if they fail again; all others stay as they are. Returns
+    ``repaired`` and ``still_failed`` rows per week, rows without a new call among the latter.
+    """
+    failed = read_loaded(spark, store, indexes).where(~F.col("conversion_ok"))
+    again = stored(convert_with_calls(failed, calls, service_url), "repaired")
+    docs = index_documents(again.where("attempts > 0"), F.col("index"), extra=["conversion_ok", "conversion_error"])
+    store.write(docs, UPSERT)
+    return again.groupBy(WEEK).agg(
+        F.count_if("conversion_ok").alias("repaired"), F.count_if(~F.col("conversion_ok")).alias("still_failed")
+    )
+
+
 def read_loaded(spark: SparkSession, store: IndexStore, indexes: list[str]) -> DataFrame:
     """A load's indexes read back: index, file_name, line_no, the 31 columns, then side columns."""
     side = [n for n, _ in store.side_columns]

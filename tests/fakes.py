@@ -1,5 +1,6 @@
 """Made-up endpoints for tests; importable by Python workers as ``tests.fakes``."""
 
+import json
 import os
 
 
@@ -21,6 +22,14 @@ class Busy:
         return (503, "busy") if self.refusals >= 0 else (200, '{"errors": false, "items": []}')
 
 
+class Picky:
+    """A transport that refuses every other document of five and takes the two when they come back alone."""
+
+    def __call__(self, body):
+        statuses = {5: [201, 429, 201, 429, 201], 2: [201, 201]}[body.count(b"\n") // 2]
+        return 200, json.dumps({"errors": 429 in statuses, "items": [{"index": {"status": s}} for s in statuses]})
+
+
 class FakeService:
     """A made-up in-process price service: 0.5 x price, fails when floor(price) % 7 == 0, and
     resets the connection on the first call of prices ending in .25. Every call is logged to a

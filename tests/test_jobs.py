@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from fareweek.operators.enrich import second_calls
 from fareweek.plans import jobs
 from fareweek.plans.catalog import StoppingStore
 from fareweek.sinks.index_store import UPSERT, IndexStore
@@ -164,3 +165,30 @@ def test_interrupted_replace_leaves_target_as_before(spark, scratch):
     again = jobs.weekly_load(feed, store, mode=REPLACE)
     assert again.indexes == report.indexes
     assert sorted(tuple(r) for r in store.read(spark).collect()) == before
+
+
+def test_repair_updates_only_failed_rows_that_were_called_again(spark, scratch):
+    url = "http://fx.example.test/convert?price="
+    calls = [
+        (1, 1, "1284.0", None), (2, 2, "1284.0", '{"price": 7}'), (3, 3, "1284.0", '{"price": 8}'),
+        (4, 1, "50.0", '{"price": 5}'), (5, 2, "50.0", '{"price": 6}'),
+        (6, 1, "60.0", "oops"), (7, 1, "70.0", "oops"), (8, 2, "70.0", "[]"),
+    ]
+    replies = spark.createDataFrame(
+        [(i, dt.datetime(2026, 1, day), url + price, 200 if body else None, body, None if body else "read timed out")
+         for i, day, price, body in calls],
+        "reply_id long, requested_at timestamp, url string, status int, body string, error string",
+    )
+    store = jobs.converted_store(scratch + "/index")
+    feed = lines_df(spark, [line(f13=price) for price in ("1284.0", "50.0", "60.0", "70.0", "1284.0")])
+    report = jobs.converted_weekly_load(feed, replies, store, skip=0)
+    totals = jobs.repair_failed_conversions(spark, store, second_calls(replies), report.indexes).first()
+    rows = {r["line_no"]: (r["trip_price_avg_2"], r["conversion_error"]) for r in jobs.read_loaded(spark, store, report.indexes).collect()}
+    assert rows == {1: (7.0, None), 2: (5.0, None), 3: (-1.0, "body"), 4: (-1.0, "body"), 5: (7.0, None)}
+    assert (totals["repaired"], totals["still_failed"]) == (2, 2)
+
+
+def test_history_load_of_chosen_weeks(spark, scratch):
+    store = IndexStore(scratch + "/index")
+    report = jobs.single_index_load(_feed(spark, [1, 2, 2, 3]), store, weeks=(1, 1))
+    assert report.weeks == [2] and jobs.read_loaded(spark, store, report.indexes).count() == 2

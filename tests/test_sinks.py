@@ -4,12 +4,12 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from fareweek.sinks.bulk import bulk_requests, failed_items
+from fareweek.sinks.bulk import bulk_requests, refused_items
 from fareweek.sinks.index_store import IndexStore
 from fareweek.sinks.tables import APPEND, REPLACE, read_partitioned, write_partitioned
 from pyspark.sql import types as T
 
-from tests.fakes import Busy, Recorder
+from tests.fakes import Busy, Picky, Recorder
 
 
 def _docs(spark, n, size):
@@ -39,8 +39,15 @@ def test_refused_requests_are_sent_again_and_then_fail(spark):
 
 def test_failed_items_in_successful_reply():
     reply = json.dumps({"errors": True, "items": [{"index": {"status": 201}}, {"index": {"status": 400}}]})
-    assert failed_items(200, reply) == 1
-    assert failed_items(500, reply) == 0
+    assert refused_items(reply) == [1]
+    assert refused_items("busy") == refused_items('{"errors": false}') == []
+
+
+def test_refused_documents_are_sent_again_alone(spark):
+    log = bulk_requests(_docs(spark, 5, 1), Picky(), pause=0).collect()
+    assert [(r["documents"], r["failed_items"]) for r in log] == [(5, 2)]
+    with pytest.raises(Exception, match="refused 1 times, last with status 200"):
+        bulk_requests(_docs(spark, 5, 1), Picky(), pause=0, attempts=1).collect()
 
 
 def test_replace_swaps_only_touched_partitions(spark, scratch):
