@@ -22,3 +22,7 @@ def test_weekly_load_command(spark, scratch, capsys):
     assert code == 0
     report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert report["weeks"] == [5] and report["rows_per_week"] == {"5": 2} and report["invalid_lines"] == 1
+    code = cli.main(["history-load", "--input", scratch + "/feed", "--root", scratch, "--single-index", "--take", "3",
+                     "--target", scratch + "/history", "--quarantine", scratch + "/q2"])
+    report = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert code == 0 and report["weeks"] == [18, 19, 20]
