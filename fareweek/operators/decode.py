@@ -1,9 +1,9 @@
 """Decode raw feed lines into typed fare observations.
 
-``parse_lines`` does the work once per line in JVM expressions: split at tabs, check every field
-against its JVM number syntax, cast, find the first broken field and derive the week. The
-``decode_fares`` and ``malformed_rows`` views are two filters over that one parse, so every line
-lands in exactly one of them.
+``parse_lines`` does the work in JVM expressions. One pattern over the whole line recognises nearly
+every valid line at once; only lines that it does not match are looked at field by field, by the
+JVM's number syntax, to find the first broken field. ``decode_fares`` and ``malformed_rows`` are two
+filters over that one parse, so every line lands in exactly one of them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareweek.functions.fields import as_double, as_int, observation_week, split_fields
+from fareweek.functions.fields import (
+    double_field_ok,
+    int_field_ok,
+    observation_week,
+    optional_field_ok,
+    split_fields,
+)
 from fareweek.schema import (
     CONVERTED_PRICE,
     FARE_COLUMNS,
@@ -26,60 +32,64 @@ from fareweek.schema import (
 
 _FIELDS = "_fields"
 
+# The usual spelling of each field kind. Whatever matches is valid; rarer valid spellings (integers
+# of ten digits, hexadecimal prices) do not match and are checked field by field.
+_USUAL = {
+    "int": r"[+-]?[0-9]{1,9}+",
+    "opt": r"(?:[+-]?[0-9]{1,9}+)?+",
+    "double": r"[+-]?[0-9]++(?:\.[0-9]*+)?+(?:[eE][+-]?[0-9]++)?+",
+    "text": r"[^\t]*+",
+}
+USUAL_LINE = "^" + r"\t".join(_USUAL[kind] for _, kind in FEED_FIELDS) + r"(?:\t|\z)"
+
 
-def _typed(text: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, broken?) for one field text of the given kind."""
-    if kind == "text":
-        return text, F.lit(False)
-    if kind == "double":
-        value = as_double(text)
-        return value, value.isNull()
-    value = as_int(text)
+def _typed(text: Column, kind: str) -> Column:
+    """The value of a valid field. Casting an empty text would be slow: it raises an error inside."""
     if kind == "opt":
-        return value, (text != F.lit("")) & value.isNull()
-    return value, value.isNull()
+        return F.when(text != "", text.try_cast("int"))
+    return text if kind == "text" else text.try_cast(kind)
+
+
+def _first_broken(fields: Column) -> Column:
+    """Position of the first field that its kind's syntax rejects, or null."""
+    kinds = F.array(*[F.lit(kind) for _, kind in FEED_FIELDS])
+
+    def broken(text: Column, kind: Column) -> Column:
+        return (
+            F.when(kind == "int", ~int_field_ok(text))
+            .when(kind == "opt", ~optional_field_ok(text))
+            .when(kind == "double", ~double_field_ok(text))
+            .otherwise(F.lit(False))
+        )
+
+    found = F.array_position(F.zip_with(fields, kinds, broken), F.lit(True)).cast("int")
+    return F.when(found > 0, found - 1)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``file_name, line_no, value`` lines into one wide row per line.
 
     Output columns: the source columns, ``value``, ``field_count``, ``error_field`` (null when the
-    line has fewer than 29 fields or none is broken), ``is_valid`` and the 31 fare columns (typed
-    values are null where a field is broken). Extra columns of ``lines`` are dropped.
-
-    The checks run in projections, where whole-stage codegen evaluates each field's pattern
-    match and cast once (common subexpressions are shared); the final one-element ``inline``
-    only passes the computed columns through. It is an optimizer barrier: a filter on
-    ``is_valid`` stays above it instead of being pushed below with the split and the 29 field
-    checks copied into the condition.
+    line has fewer than 29 fields or none is broken), ``is_valid`` and the 31 fare columns, which
+    have no meaning in invalid lines. Extra columns of ``lines`` are dropped.
+
+    The one-element ``inline`` is an optimizer barrier: without it, the split would be copied into
+    every field's expression and into each filter on ``is_valid``.
     """
-    split = lines.select(*SOURCE_COLUMNS, "value", split_fields("value").alias(_FIELDS))
     fields = F.col(_FIELDS)
-    typed: list[Column] = []
-    broken: list[Column] = []
-    for pos, (name, kind) in enumerate(FEED_FIELDS):
-        value, bad = _typed(F.get(fields, pos), kind)
-        typed.append(value.alias(name))
-        broken.append(bad.alias(f"_bad{pos}"))
-    checked = split.select(
-        *SOURCE_COLUMNS, "value", F.size(fields).alias("field_count"), *typed, *broken
-    )
-    field_count = F.col("field_count")
-    first_broken = F.least(*[F.when(F.col(f"_bad{pos}"), F.lit(pos)) for pos in range(FIELD_COUNT)])
-    located = checked.select(
-        *SOURCE_COLUMNS, "value", "field_count",
-        F.when(field_count >= FIELD_COUNT, first_broken).alias("error_field"),
-        *FEED_COLUMNS,
-    )
-    is_valid = (F.col("field_count") >= FIELD_COUNT) & F.col("error_field").isNull()
-    weeks = located.select(
-        *SOURCE_COLUMNS, "value", "field_count", "error_field", is_valid.alias("is_valid"), *FEED_COLUMNS,
-    ).select(
-        "*",
-        F.when(F.col("is_valid"), observation_week(FEED_COLUMNS[0])).alias(WEEK),
-        F.lit(0.0).alias(CONVERTED_PRICE),
+    enough = F.col("field_count") >= FIELD_COUNT
+    checked = (
+        lines.select(*SOURCE_COLUMNS, "value", split_fields("value").alias(_FIELDS))
+        .select("*", F.size(fields).alias("field_count"), F.col("value").rlike(USUAL_LINE).alias("_usual"))
+        .select("*", F.when(~F.col("_usual") & enough, _first_broken(fields)).alias("error_field"))
+        .withColumn("is_valid", F.col("_usual") | (enough & F.col("error_field").isNull()))
+        .drop("_usual")
     )
-    return weeks.select(F.inline(F.array(F.struct(*[F.col(c) for c in weeks.columns]))))
+    once = checked.select(F.inline(F.array(F.struct(*checked.columns))))
+    return once.select(
+        *SOURCE_COLUMNS, "value", "field_count", "error_field", "is_valid",
+        *[_typed(F.get(fields, pos), kind).alias(name) for pos, (name, kind) in enumerate(FEED_FIELDS)],
+    ).select("*", observation_week(FEED_COLUMNS[0]).alias(WEEK), F.lit(0.0).alias(CONVERTED_PRICE))
 
 
 def decode_fares(lines: DataFrame) -> DataFrame:
