@@ -25,6 +25,8 @@ SAMPLES = 128
 #: The coins repeat after so many moments.
 PERIOD = 4096
 SEED = 20160619
+#: Fingerprints of a bucket that one task compares with each other or with as many others.
+BLOCK = 2048
 
 
 @cache
@@ -100,35 +102,75 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.lit(float(SAMPLES))
 
 
+def near_partners(prints: np.ndarray, components: np.ndarray, min_likeness: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of alike ``prints`` (rows of 64-bit words) that lie in different components.
+
+    All pairs are compared. Each print then names its first ``most`` partners.
+    """
+    ones, allowed = np.uint64(0x1111111111111111), int(SAMPLES * (1 - min_likeness) + 1e-9)
+    found = []
+    for start in range(0, len(prints), 64):
+        differ = prints[start : start + 64, None] ^ prints[None]
+        differ |= differ >> np.uint64(1)
+        differ |= differ >> np.uint64(2)
+        near = np.bitwise_count(differ & ones).sum(axis=2, dtype=np.int64) <= allowed
+        near &= components[start : start + 64, None] != components[None]
+        near &= near.cumsum(axis=1) <= most
+        left, right = np.nonzero(near)
+        found.append((left + start, right))
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+
+def bucket_members(known: DataFrame, band: int, bands: int) -> DataFrame:
+    """``id`` and ``bucket`` of fingerprints that agree with others on a whole band of digits.
+
+    A bucket of more than ``BLOCK`` members is dealt into blocks, and each two blocks make a bucket
+    of their own, so that all of its pairs still meet.
+    """
+    keys = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * band, band)) for i in range(bands)]
+    members = known.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    sizes = members.groupBy("bucket").count().filter("count > 1")
+    blocks = F.ceil(F.col("count") / BLOCK).cast("long")
+    members = members.join(sizes, "bucket").select("id", "bucket", blocks.alias("blocks"), F.pmod("id", blocks).alias("block"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != F.col("block")) | (F.col("blocks") == 1))
+    members = members.select("id", "bucket", "block", F.explode(others).alias("other"))
+    return members.select("id", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
+
+
 def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 10, bands: int = 12) -> DataFrame:
     """``fingerprint`` and ``group``, the smallest of the fingerprints that it is linked with.
 
-    Fingerprints meet when they agree on a whole band of sampled digits. Each bucket's smallest
-    member is compared with all others. Those that are not alike meet again without it, where they
-    agree on four more digits, until no bucket is left. So a bucket never gives all its pairs and
-    falls apart fast. Two fingerprints at 0.9 share a band with a chance of 99 in 100.
+    Fingerprints meet when they agree on a whole band of sampled digits, and all that meet are
+    compared. Two fingerprints at 0.9 share a band with a chance of 99 in 100. In each round a
+    fingerprint names a few partners that it is not linked with yet, until none are left, so a
+    large group of alike texts gives few links but stays whole.
     """
+
+    def partners(most: int):
+        def of(batches):
+            for batch in batches:
+                for bucket in batch.column(0):
+                    rows = bucket.values
+                    ids, components = (rows.field(x).to_numpy() for x in ("id", "component"))
+                    words = np.frombuffer(b"".join(rows.field("digits").to_pylist()), "<u8").reshape(len(ids), -1)
+                    left, right = near_partners(words, components, min_likeness, most)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
+
+        return of
+
     known = stored(prints.select("fingerprint").distinct().withColumn("id", F.xxhash64("fingerprint")), "edit-prints")
-    keys = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * band, band)) for i in range(bands)]
-    members = known.select("id", F.explode(F.array(*keys)).alias("bucket"))
-    alike, step = None, 0
+    members = stored(bucket_members(known, band, bands), "edit-buckets")
+    named, links, most = known.withColumn("component", F.col("id")), None, 1
     while True:
-        buckets = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).filter("size > 1")
-        members = stored(members.join(buckets.drop("size"), "bucket").filter("id <> leader"), "edit-buckets")
-        if members.isEmpty():
+        member = F.struct("id", "component", F.unhex("fingerprint").alias("digits"))
+        buckets = members.join(named, "id").groupBy("bucket").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+        pairs = buckets.filter("low < high").select("members").mapInArrow(partners(most), "a long, b long")
+        found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edit-links")
+        if found.isEmpty():
             break
-        pairs = members.select("id", "leader").distinct()
-        pairs = pairs.join(known.withColumnRenamed("fingerprint", "own"), "id")
-        pairs = pairs.join(known.select(F.col("id").alias("leader"), F.col("fingerprint").alias("other")), "leader")
-        near = likeness(F.col("own"), F.col("other")) >= min_likeness
-        compared = stored(pairs.select("id", "leader", near.alias("near"), F.substring("own", 1 + step % SAMPLES, 4).alias("more")), "edit-links")
-        found = compared.filter("near").select("id", "leader")
-        alike = found if alike is None else alike.union(found)
-        apart = members.join(compared.filter("not near"), ["id", "leader"])
-        members, step = apart.select("id", F.xxhash64("bucket", "more").alias("bucket")), step + 4
-    if alike is None:
-        return known.select("fingerprint", F.col("fingerprint").alias("group"))
-    linked = components(alike.toDF("a", "b")).withColumnRenamed("node", "id")
-    named = known.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        links = found if links is None else links.union(found)
+        linked = components(links).withColumnRenamed("node", "id")
+        named = known.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        most *= 4
     groups = named.groupBy("component").agg(F.min("fingerprint").alias("group"))
     return named.join(groups, "component").select("fingerprint", "group")

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from fareweek.llm import edit_fingerprints
 from fareweek.llm.edit_fingerprints import SAMPLES, fingerprint, likeness, similar_groups, with_fingerprints
 from tests.llm.texts import DOCS, odd_documents, prose
 
@@ -33,6 +34,22 @@ def test_groups_hold_edited_copies(spark):
     assert len(set(group.values())) == 30
 
 
+def test_variants_of_a_template_meet_in_a_large_bucket(spark, monkeypatch):
+    """Fingerprints made up for the test: all share one band, and pairs differ in the other digits."""
+    monkeypatch.setattr(edit_fingerprints, "BLOCK", 150)
+    pick = random.Random(5)
+    template = [pick.choice("0123456789abcdef") for _ in range(SAMPLES)]
+    prints = []
+    for _ in range(300):
+        variant = template[:10] + [x if pick.random() < 0.8 else pick.choice("0123456789abcdef") for x in template[10:]]
+        prints += ["".join(variant), "".join(variant[:100] + [pick.choice("0123456789abcdef") for _ in range(28)])]
+    got = similar_groups(spark.createDataFrame([(x,) for x in prints], "fingerprint string"), bands=1)
+    group = {r.fingerprint: r.group for r in got.collect()}
+    alike = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if sum(map(str.__eq__, a, b)) >= 0.8 * SAMPLES]
+    assert len(alike) > 100 and all(group[a] == group[b] for a, b in alike)
+    assert len(set(group.values())) > 1
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumnRenamed("before", "fingerprint")
     got = with_fingerprints(docs, {"fingerprint": "text"})
