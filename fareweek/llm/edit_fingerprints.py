@@ -10,6 +10,7 @@ keeps what is shown at sampled moments.
 from __future__ import annotations
 
 from functools import cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ PERIOD = 4096
 SEED = 20160619
 #: Fingerprints of a bucket that one task compares with each other or with as many others.
 BLOCK = 2048
+#: Rows that the table for finding texts has at most.
+SLOTS = 1 << 20
 
 
 @cache
@@ -102,10 +105,61 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(F.filter(equal, lambda same: same)) / F.lit(float(SAMPLES))
 
 
-def near_partners(prints: np.ndarray, components: np.ndarray, min_likeness: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+def common_length(a: str, i: int, b: str, j: int) -> int:
+    """How many characters ``a`` from ``i`` on and ``b`` from ``j`` on have in common."""
+    most, same, step = min(len(a) - i, len(b) - j), 0, 8
+    while same + step <= most and a[i + same : i + same + step] == b[j + same : j + same + step]:
+        same += step
+        step *= 2
+    while step > 1:
+        step //= 2
+        if same + step <= most and a[i + same : i + same + step] == b[j + same : j + same + step]:
+            same += step
+    return same
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` inserted, removed or replaced characters turn ``a`` into ``b``.
+
+    Few edits are found along diagonals (Ukkonen, 1985), in time that grows with their square. Where
+    that would take longer, the whole distance is computed with bit vectors (Myers, 1999).
+    """
+    goal = len(b) - len(a)
+    if abs(goal) > most:
+        return False
+    reach = {0: common_length(a, 0, b, 0)}
+    for edits in range(min(most, isqrt(len(a))) + 1):
+        if reach.get(goal, -1) >= len(a):
+            return True
+        further = {}
+        for k in range(-edits - 1, edits + 2):
+            i = max(reach.get(k, -2) + 1, reach.get(k - 1, -2), reach.get(k + 1, -2) + 1)
+            i = min(i, len(a), len(b) - k)
+            if i >= max(0, -k):
+                further[k] = i + common_length(a, i, b, i + k)
+        reach = further
+    if most <= isqrt(len(a)):
+        return False
+    codes = np.frombuffer(a.encode("utf-32-le"), "<u4")
+    places = {x: int.from_bytes(np.packbits(codes == ord(x), bitorder="little").tobytes(), "little") for x in set(a)}
+    full, last, distance = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
+    up, down = full, 0
+    for character in b:
+        equal = places.get(character, 0)
+        across = (((equal & up) + up) ^ up) | equal
+        more, less = (down | ~(across | up)) & full, up & across
+        distance += bool(more & last) - bool(less & last)
+        more, less = (more << 1 | 1) & full, less << 1 & full
+        steady = equal | down
+        up, down = (less | ~(steady | more)) & full, more & steady
+    return distance <= most
+
+
+def near_partners(prints: np.ndarray, components: np.ndarray, apart: dict[int, np.ndarray], min_likeness: float, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of alike ``prints`` (rows of 64-bit words) that lie in different components.
 
-    All pairs are compared. Each print then names its first ``most`` partners.
+    All pairs are compared, except those that ``apart`` marks. Each print then names its first
+    ``most`` partners.
     """
     ones, allowed = np.uint64(0x1111111111111111), int(SAMPLES * (1 - min_likeness) + 1e-9)
     found = []
@@ -115,6 +169,9 @@ def near_partners(prints: np.ndarray, components: np.ndarray, min_likeness: floa
         differ |= differ >> np.uint64(2)
         near = np.bitwise_count(differ & ones).sum(axis=2, dtype=np.int64) <= allowed
         near &= components[start : start + 64, None] != components[None]
+        for row in range(start, start + len(near)):
+            if row in apart:
+                near[row - start] &= ~apart[row]
         near &= near.cumsum(axis=1) <= most
         left, right = np.nonzero(near)
         found.append((left + start, right))
@@ -137,13 +194,29 @@ def bucket_members(known: DataFrame, band: int, bands: int) -> DataFrame:
     return members.select("id", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("bucket"))
 
 
-def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 10, bands: int = 12) -> DataFrame:
+def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``text`` for each row of ``wanted (id, text_hash)``, from the texts of ``docs``.
+
+    A broadcast table of fixed size first sorts out most other texts, so that they are not moved.
+    """
+    slot = F.pmod("text_hash", F.lit(SLOTS)).alias("slot")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    texts = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
+    return texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("id", "text")
+
+
+def similar_groups(prints: DataFrame, docs: DataFrame, min_likeness: float = 0.8, band: int = 10, bands: int = 12) -> DataFrame:
     """``fingerprint`` and ``group``, the smallest of the fingerprints that it is linked with.
 
+    ``prints`` has ``fingerprint`` and ``text_hash``, the ``xxhash64`` of its text (null counts as
+    empty); ``docs`` has the texts. Two texts are linked when their fingerprints are alike and the
+    edits between the whole texts are at most ``1 - min_likeness`` of the longer one's characters.
+    Texts with equal fingerprints count as one.
+
     Fingerprints meet when they agree on a whole band of sampled digits, and all that meet are
     compared. Two fingerprints at 0.9 share a band with a chance of 99 in 100. In each round a
-    fingerprint names a few partners that it is not linked with yet, until none are left, so a
-    large group of alike texts gives few links but stays whole.
+    fingerprint names a few partners that it is not linked with yet, whose texts are then compared,
+    until none are left. So a large group of alike texts gives few links but stays whole.
     """
 
     def partners(most: int):
@@ -153,24 +226,41 @@ def similar_groups(prints: DataFrame, min_likeness: float = 0.8, band: int = 10,
                     rows = bucket.values
                     ids, components = (rows.field(x).to_numpy() for x in ("id", "component"))
                     words = np.frombuffer(b"".join(rows.field("digits").to_pylist()), "<u8").reshape(len(ids), -1)
-                    left, right = near_partners(words, components, min_likeness, most)
+                    apart = {i: np.isin(ids, x) for i, x in enumerate(rows.field("apart").to_pylist()) if x}
+                    left, right = near_partners(words, components, apart, min_likeness, most)
                     yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
 
         return of
 
-    known = stored(prints.select("fingerprint").distinct().withColumn("id", F.xxhash64("fingerprint")), "edit-prints")
+    def compared(batches):
+        for batch in batches:
+            for rows in slices(batch):
+                pairs = zip(rows.column(2).to_pylist(), rows.column(3).to_pylist(), strict=True)
+                near = [within_edits(a, b, int((1 - min_likeness) * max(len(a), len(b)) + 1e-9)) for a, b in pairs]
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
+
+    known = prints.groupBy("fingerprint").agg(F.min("text_hash").alias("text_hash"))
+    known = stored(known.withColumn("id", F.xxhash64("fingerprint")), "edit-prints")
     members = stored(bucket_members(known, band, bands), "edit-buckets")
-    named, links, most = known.withColumn("component", F.col("id")), None, 1
+    named = known.withColumns({"component": F.col("id"), "apart": F.lit(None).cast("array<long>")})
+    texts, seen, most = None, None, 1
     while True:
-        member = F.struct("id", "component", F.unhex("fingerprint").alias("digits"))
+        member = F.struct("id", "component", F.unhex("fingerprint").alias("digits"), "apart")
         buckets = members.join(named, "id").groupBy("bucket").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
         pairs = buckets.filter("low < high").select("members").mapInArrow(partners(most), "a long, b long")
-        found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edit-links")
+        found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edit-pairs")
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        linked = components(links).withColumnRenamed("node", "id")
-        named = known.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        if texts is None:  # every fingerprint with a partner names one in the first round
+            ids = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            texts = stored(texts_of(known.join(ids, "id").select("id", "text_hash"), docs), "edit-texts")
+        whole = found.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
+        checked = stored(whole.mapInArrow(compared, "a long, b long, near boolean"), "edit-links")
+        seen = checked if seen is None else seen.union(checked)
+        linked = components(seen.filter("near").select("a", "b")).withColumnRenamed("node", "id")
+        refused = seen.filter("not near").select("a", "b")
+        refused = refused.union(refused.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("apart"))
+        named = known.join(linked, "id", "left").join(refused, "id", "left").withColumn("component", F.coalesce("component", "id"))
         most *= 4
     groups = named.groupBy("component").agg(F.min("fingerprint").alias("group"))
     return named.join(groups, "component").select("fingerprint", "group")

@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from fareweek.llm import edit_fingerprints
-from fareweek.llm.edit_fingerprints import SAMPLES, fingerprint, likeness, similar_groups, with_fingerprints
+from fareweek.llm.edit_fingerprints import SAMPLES, fingerprint, likeness, similar_groups, with_fingerprints, within_edits
 from tests.llm.texts import DOCS, odd_documents, prose
 
 
@@ -28,12 +28,37 @@ def test_groups_hold_edited_copies(spark):
     texts = [prose(i, 300) for i in range(30)]
     texts += [texts[i][:-12] + "other ending" for i in range(10)] + [texts[0]] * 5
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
-    prints = with_fingerprints(docs, {"fingerprint": "text"})
-    group = {r.doc_id: r.group for r in prints.join(similar_groups(prints), "fingerprint").collect()}
+    prints = with_fingerprints(docs.withColumn("text_hash", F.xxhash64("text")), {"fingerprint": "text"})
+    group = {r.doc_id: r.group for r in prints.join(similar_groups(prints, docs), "fingerprint").collect()}
     assert all(group[30 + i] == group[i] for i in range(10)) and all(group[i] == group[0] for i in range(40, 45))
     assert len(set(group.values())) == 30
 
 
+def test_only_texts_with_few_edits_are_linked(spark):
+    """Fingerprints made up for the test: all are alike, but the last text is not."""
+    texts = [prose(1, 200), prose(1, 199) + " changed", prose(2, 200)]
+    docs = spark.createDataFrame([(f"{i}" * 8 + "a" * (SAMPLES - 8), text) for i, text in enumerate(texts)], "fingerprint string, text string")
+    groups = {r.fingerprint[0]: r.group[0] for r in similar_groups(docs.withColumn("text_hash", F.xxhash64("text")), docs).collect()}
+    assert groups == {"0": "0", "1": "0", "2": "2"}
+
+
+def test_bounded_edit_distance():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+        return row[-1]
+
+    pick = random.Random(7)
+    for _ in range(400):
+        a, b = ("".join(pick.choice("abé") for _ in range(pick.randint(0, 40))) for _ in range(2))
+        b = pick.choice([b, a[: len(a) // 2] + b[:3] + a[len(a) // 2 + 2 :]])
+        edits = distance(a, b)
+        assert within_edits(a, b, edits) and (edits == 0 or not within_edits(a, b, edits - 1))
+
+
 def test_variants_of_a_template_meet_in_a_large_bucket(spark, monkeypatch):
     """Fingerprints made up for the test: all share one band, and pairs differ in the other digits."""
     monkeypatch.setattr(edit_fingerprints, "BLOCK", 150)
@@ -43,7 +68,8 @@ def test_variants_of_a_template_meet_in_a_large_bucket(spark, monkeypatch):
     for _ in range(300):
         variant = template[:10] + [x if pick.random() < 0.8 else pick.choice("0123456789abcdef") for x in template[10:]]
         prints += ["".join(variant), "".join(variant[:100] + [pick.choice("0123456789abcdef") for _ in range(28)])]
-    got = similar_groups(spark.createDataFrame([(x,) for x in prints], "fingerprint string"), bands=1)
+    docs = spark.createDataFrame([(x, x) for x in prints], "fingerprint string, text string")
+    got = similar_groups(docs.withColumn("text_hash", F.xxhash64("text")), docs, bands=1)
     group = {r.fingerprint: r.group for r in got.collect()}
     alike = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if sum(map(str.__eq__, a, b)) >= 0.8 * SAMPLES]
     assert len(alike) > 100 and all(group[a] == group[b] for a, b in alike)
@@ -60,4 +86,4 @@ def test_odd_rows(spark):
     alike = got.select(likeness(F.col("fingerprint"), F.col("fingerprint")).alias("x")).distinct().collect()
     assert [r.x for r in alike] == [1.0]
     none = with_fingerprints(spark.createDataFrame([], DOCS), {"print": "text"})
-    assert none.count() == 0 and similar_groups(none.withColumnRenamed("print", "fingerprint")).count() == 0
+    assert none.count() == 0 and similar_groups(none.selectExpr("print fingerprint", "doc_id text_hash"), spark.createDataFrame([], DOCS)).count() == 0
