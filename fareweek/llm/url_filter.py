@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareweek.session import stored
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: The item that marks a labelled page as unwanted among the tokens of its URL.
 UNWANTED = "unwanted"
@@ -44,40 +47,51 @@ def longest_rule(rules: list[HostRule]) -> Column:
 
 
 def url_tokens() -> Column:
-    """What rules combine: a URL's domains, first folder, file ending and first query key.
+    """What rules combine: all levels of a URL's host, words of its path, query keys and values.
 
-    At most seven tokens a URL, so a URL never stands for more than 127 combinations.
+    Words of folders, words of the last part of the path and its file ending are told apart.
     """
-    labels = F.split("host", r"\.")
+    levels = F.split("host", r"\.")
+    hosts = F.transform(F.sequence(F.lit(1), F.size(levels)), lambda n: F.array_join(F.slice(levels, -n, n), "."))
+    last = F.regexp_extract("path", r"(?s)([^/]*)$", 1)
+    query = F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^[^?#]*\?([^#]*)", 1)
+    fields = F.split(query, "&")
+
+    def words(text: Column) -> Column:
+        return F.split(text, r"[^\p{L}\p{N}]+")
 
-    def domain(levels: int) -> Column:
-        return F.when(F.size(labels) >= levels, F.concat(F.lit("host:"), F.array_join(F.slice(labels, -levels, levels), ".")))
+    parts = {
+        "host": F.when(F.col("host") != "", hosts).otherwise(F.array().cast("array<string>")),
+        "folder": words(F.regexp_extract("path", r"(?s)^(.*)/", 1)),
+        "word": words(F.regexp_replace(last, r"\.[A-Za-z0-9]+$", "")),
+        "ending": F.array(F.regexp_extract(last, r"\.([A-Za-z0-9]+)$", 1)),
+        "query": F.transform(fields, lambda x: F.substring_index(x, "=", 1)),
+        "value": F.filter(fields, lambda x: x.rlike("(?s)=.")),
+    }
+    tokens = [F.transform(F.array_remove(found, ""), lambda x, kind=kind: F.concat(F.lit(f"{kind}:"), x)) for kind, found in parts.items()]
+    return F.sort_array(F.array_distinct(F.concat(*tokens)))
 
-    def part(kind: str, column: str, pattern: str) -> Column:
-        value = F.regexp_extract(F.coalesce(column, F.lit("")), pattern, 1)
-        return F.when(value != "", F.concat(F.lit(f"{kind}:"), value))
 
-    tokens = [
-        F.when(F.col("host") != "", domain(1)),
-        domain(2),
-        domain(3),
-        domain(4),
-        part("folder", "path", "^/([^/]+)/"),
-        part("ending", "path", r"\.([A-Za-z0-9]+)$"),
-        part("query", "url", r"\?([^=&#]+)"),
-    ]
-    return F.sort_array(F.array_distinct(F.array_compact(F.array(*tokens))))
+def only_tokens(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """``rows`` with ``tokens`` reduced to those in ``kept (token)``, a small table."""
+    known = kept.agg(F.collect_set("token").alias("_kept"))
+    return rows.crossJoin(F.broadcast(known)).withColumn("tokens", F.array_intersect("tokens", "_kept")).drop("_kept")
 
 
 def mined_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """``tokens``, ``support`` and ``confidence`` of token combinations that mark unwanted pages.
 
     ``labelled`` has ``tokens`` and the boolean ``unwanted``. A rule needs ``min_support`` of all
-    labelled pages and an unwanted share of ``min_confidence``. A combination that only adds tokens
-    to another rule is dropped. The number of rules is at most 127 / ``min_support``.
+    labelled pages, two at least, and an unwanted share of ``min_confidence``. A combination that only adds tokens
+    to another rule is dropped. Tokens below ``min_support`` can be in no rule and are removed first.
     """
+    labelled = stored(labelled.select("tokens", "unwanted"), "labelled-urls")
+    n_pages = labelled.count()
+    least = max(2, ceil(min_support * n_pages))
+    frequent = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count().filter(F.col("count") >= least)
+    labelled = only_tokens(labelled, frequent)
     baskets = labelled.select(F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(1, n_pages)), minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.filter(F.col("consequent") == F.array(F.lit(UNWANTED)))
     rules = rules.select(F.sort_array("antecedent").alias("tokens"), "support", "confidence")
     wider = rules.select(F.col("tokens").alias("fewer"), F.col("fewer")[0].alias("token"))
@@ -125,7 +139,8 @@ def judge_urls(
     parsed = with_host_and_path(pages.select("page_id", "url"))
     parsed = parsed.withColumn("tokens", url_tokens()).select("page_id", "host", "path", "tokens")
     known = labels.select("page_id", "unwanted").filter("unwanted is not null")
-    mined = mined_rules(parsed.join(known, "page_id"), min_support, min_confidence)
+    mined = stored(mined_rules(parsed.join(known, "page_id"), min_support, min_confidence), "url-rules")
+    parsed = only_tokens(parsed, mined.select(F.explode("tokens").alias("token")))
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in (rule.text, rule.verdict)]) if rules else None
     judged = parsed.join(matching_rules(parsed, mined), "tokens", "left").withColumn("rule", longest_rule(rules))
     by_method = F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow")

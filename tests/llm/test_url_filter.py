@@ -33,3 +33,13 @@ def test_learns_a_combination_and_not_its_parts(spark):
     got = judge_urls(pages, labels, []).collect()
     assert len(got) == len(urls) + 1
     assert all((r.verdict == "block") == (r.host == "mixed.org" and r.path.startswith("/ads/")) for r in got)
+
+
+def test_learns_from_every_part_of_the_url(spark):
+    marks = ["http://a.org/en/casino/{}", "http://a.org/en/{}?id=1&aff=x", "http://a.org/en/free-pills-{}.html", "http://ads.b.c.d.a.org/en/{}", "http://a.org/en/{}?sort=paid"]
+    plain = ["http://a.org/en/news/{}", "http://a.org/en/{}?id=1", "http://b.c.d.a.org/en/free-{}.html", "http://a.org/en/{}?sort=new"]
+    urls = [(url.format(i), url in marks) for i in range(20) for url in marks + plain]
+    pages = spark.createDataFrame([(i, url, None) for i, (url, _) in enumerate(urls)], PAGES)
+    labels = spark.createDataFrame([(i, unwanted) for i, (_, unwanted) in enumerate(urls) if i < 120], LABELS)
+    got = judge_urls(pages, labels, [], min_support=0.05, min_confidence=0.9).collect()
+    assert {r.page_id: r.verdict == "block" for r in got} == {i: unwanted for i, (_, unwanted) in enumerate(urls)}
