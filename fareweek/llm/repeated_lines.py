@@ -14,6 +14,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines with words that occur more than once: document, line number, words and two hashes.
 
     ``place`` counts the document's lines with words, so blank lines do not interrupt a run.
+    Wholly equal rows give their lines once.
     """
     words = F.size(F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " "))
     lines = (
@@ -23,7 +24,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select(*DOC, "place", "line_no", words.alias("words"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     )
     repeated = lines.groupBy("h", "g").count().filter("count > 1").drop("count")
-    return lines.join(repeated, ["h", "g"])
+    return lines.join(repeated, ["h", "g"]).dropDuplicates([*DOC, "place"])
 
 
 def runs(lines: DataFrame, min_words: int) -> DataFrame:

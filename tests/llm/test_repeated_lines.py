@@ -39,6 +39,13 @@ def test_passage_stays_in_its_first_document_only(spark):
     assert all(got[i] == (f"own line {i}", 4) for i in range(1, 40))
 
 
+def test_equal_rows_count_as_one_document(spark):
+    passage = "\n".join(f"short line {i}" for i in range(30))
+    docs = [(1, f"first\n{passage}"), (2, f"second\n{passage}"), (2, f"second\n{passage}"), (3, f"third\n{passage}")]
+    got = without_repeated_runs(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(d.text for d in got) == sorted([docs[0][1], "second", "second", "third"])
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark).withColumnRenamed("before", "lines_removed")
     got = without_repeated_runs(docs).collect()
