@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweek.llm.clustering import clustered
+from fareweek.llm.collocations import collocations
 from fareweek.llm.language import identified, trained
 from fareweek.llm.licenses import known_licenses, license_matches
 from fareweek.llm.mixing import mix
 from fareweek.llm.packing import pack
 from fareweek.llm.quality import COUNTS, judged
 from fareweek.llm.repeated_lines import without_repeated_runs
+from fareweek.llm.sentence_pieces import with_decoded_text, with_piece_ids
 from fareweek.llm.simhash import near_duplicates
 from fareweek.llm.token_shards import read_token_shards, write_token_shards
 from fareweek.llm.url_filter import HostRule, judge_urls
@@ -100,3 +103,25 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = trained(docs.filter(~held_out).select("text", "lang"))
     found = identified(docs.select("doc_id", "text"), models)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "fits")
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best phrases of each language that occur 100 times or more in all documents."""
+    return collocations(table(spark, folder, "documents"), min_count=100, longest=5, most=2000)
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded to SentencePiece ids and decoded again, each described by checksums."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = with_piece_ids(table(spark, folder, "documents").select("doc_id", "text"), model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    described = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    decoded = with_decoded_text(described, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings in 40 clusters, found in 5 rounds."""
+    found = clustered(table(spark, folder, "embeddings"), "vec_id", "embedding", size=64, clusters=40, rounds=5, scale=256, seed=2)
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")

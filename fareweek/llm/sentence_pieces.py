@@ -24,29 +24,32 @@ from fareweek.llm.words import slices
 
 #: Stands for a space in pieces.
 SPACE = "▁"
+#: Words with the spaces before them, and spaces at the end.
+WORDS = re.compile(" *[^ ]+| +")
 
 
 class Remembered(dict):
-    """Results of ``make`` by key; when there are ``limit`` of them, remembering starts afresh."""
+    """Results of ``make`` by key, for keys of at most ``longest`` items.
 
-    def __init__(self, make, limit: int):
+    When there are ``limit`` of them, remembering starts afresh, so memory stays bounded.
+    """
+
+    def __init__(self, make, limit: int, longest: int):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.longest = make, limit, longest
 
     def __missing__(self, key):
         result = self.make(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = result
+        if len(key) <= self.longest:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = result
         return result
 
 
 class PieceEncoder:
     """Encodes texts as ``model`` does; the model must merge pairs and leave characters as they are."""
 
-    #: Longer words are encoded each time they come, so that remembered ones stay small.
-    LONGEST_REMEMBERED = 48
-
     def __init__(self, model: SentencePieceProcessor):
         self.model = model
         usable = [i for i in range(model.piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
@@ -67,10 +70,14 @@ class PieceEncoder:
         for piece in reached:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        known = set(reached)
-        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in known), None) for piece in known}
-        self.fits = Remembered(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], 1_000_000)
-        self.words = Remembered(self.word_ids, 500_000)
+        whole = set(reached)
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in whole), None) for piece in whole}
+        self.known = {piece for piece in whole if len(piece) == 1}
+        known = re.escape("".join(self.known).replace(SPACE, " "))
+        self.parts = re.compile(f"[{known}]+|[^{known}]")
+        self.packed = {piece: np.array(i, "<u4").tobytes() for piece, i in self.ids.items()}
+        self.fits = Remembered(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], 500_000, 2)
+        self.words = Remembered(self.word_ids, 500_000, 48)
 
     def merged(self, text: str) -> list[str]:
         """The pieces of ``text`` by merging its characters: best score first, then leftmost."""
@@ -89,58 +96,53 @@ class PieceEncoder:
         return [text[i : i + n] for i, n in enumerate(size) if n]
 
     def pieces(self, text: str) -> list[str]:
-        """The pieces of a text whose neighbouring characters all occur together in some piece."""
-        fits = self.fits
+        """The pieces of a text whose characters are all pieces themselves."""
+        fits, shorter, end = self.fits, self.shorter, len(text)
         found = [piece for _, piece in self.automaton.iter_long(text)]
-        if all(map(fits.__getitem__, zip(found, found[1:]))):
+        wrong = next((i for i, pair in enumerate(zip(found, found[1:]), 1) if not fits[pair]), 0)
+        if not wrong:
             return found
-        found, at, failed = [], 0, bytearray(len(text) + 1)
-        piece = self.longest_at(text, 0)
-        while at < len(text):
-            while piece and (failed[at + len(piece)] or (found and not fits[found[-1], piece])):
-                piece = self.shorter[piece]
+        piece = found[wrong]
+        del found[wrong:]
+        at, failed = sum(map(len, found)), bytearray(end + 1)
+        while at < end:
+            last = found[-1] if found else None
+            while piece and (failed[at + len(piece)] or (last and not fits[last, piece])):
+                piece = shorter[piece]
             if piece:
                 found.append(piece)
                 at += len(piece)
-                piece = self.longest_at(text, at)
+                piece = next((x for _, x in self.automaton.iter_long(text[at : at + self.longest])), None)
             else:
                 failed[at] = 1
-                piece = found.pop()
-                at -= len(piece)
-                piece = self.shorter[piece]
+                piece = shorter[found.pop()]
+                at -= len(last)
         return found
 
-    def longest_at(self, text: str, at: int) -> str | None:
-        return next((piece for _, piece in self.automaton.iter_long(text[at : at + self.longest])), None)
-
     def word_ids(self, word: str) -> bytes:
         """Ids of a word with the spaces before it, as little-endian unsigned 32-bit integers."""
-        word = word.replace(" ", SPACE)
-        if word.startswith(SPACE * 2):  # pieces of spaces may have equal scores, which takes merging
-            return self.packed(self.merged(word))
-        cuts = [0, *(i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.inside), len(word)]
-        if len(cuts) == 2:
-            return self.packed(self.pieces(word) if word in self.ids or len(word) > 1 else [word])
-        return b"".join(map(self.part_ids, (word[a:b] for a, b in zip(cuts, cuts[1:]))))
-
-    def part_ids(self, word: str) -> bytes:
-        return self.words[word] if len(word) <= self.LONGEST_REMEMBERED else self.word_ids(word)
-
-    def packed(self, pieces: list[str]) -> bytes:
-        """Ids of pieces; a character that is in no piece gives the ids of its bytes."""
-        ids = []
-        for piece in pieces:
-            if piece in self.ids:
-                ids.append(self.ids[piece])
-            else:
-                ids.extend(self.model.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode())
-        return np.array(ids, "<u4").tobytes()
+        own = word.replace(" ", SPACE)
+        if own[-1] in ".," and len(own) > 1 and own[-2:] not in self.inside:  # few words, many marks after them
+            return self.words[word[:-1]] + self.words[word[-1]]
+        if own.startswith(SPACE * 2):  # pieces of spaces may have equal scores, which takes merging
+            return b"".join(map(self.piece_ids, self.merged(own)))
+        if self.known.issuperset(own):
+            return b"".join(map(self.packed.__getitem__, self.pieces(own)))
+        if len(own) == 1:
+            return self.piece_ids(own)
+        return b"".join(map(self.words.__getitem__, self.parts.findall(word)))
+
+    def piece_ids(self, piece: str) -> bytes:
+        """The id of a piece; a character that is no piece gives the ids of its bytes."""
+        if piece in self.packed:
+            return self.packed[piece]
+        return np.array([self.model.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()], "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text; a null or empty one has none."""
         if not text:
             return b""
-        return b"".join(map(self.part_ids, re.findall(" *[^ ]+| +", " " + text.replace(SPACE, " "))))
+        return b"".join(map(self.words.__getitem__, WORDS.findall(" " + text.replace(SPACE, " "))))
 
 
 @lru_cache(maxsize=2)

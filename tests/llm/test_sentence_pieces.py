@@ -46,4 +46,4 @@ def test_long_words_and_long_blanks(library):
     encoder = piece_encoder(model_path())
     for text in (prose(4, 3000).replace(" ", ""), " " * 3001, "a" * 5000, "x" + " " * 77 + "y", "\n" * 500, "=" * 999):
         assert memoryview(encoder.encode(text)).cast("I").tolist() == library.encode(text)
-        assert all(len(word) <= encoder.LONGEST_REMEMBERED for word in encoder.words)
+        assert all(len(word) <= encoder.words.longest for word in encoder.words)
