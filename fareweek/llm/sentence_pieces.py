@@ -24,8 +24,10 @@ from fareweek.llm.words import slices
 
 #: Stands for a space in pieces.
 SPACE = "▁"
-#: Words with the spaces before them, and spaces at the end.
-WORDS = re.compile(" *[^ ]+| +")
+#: Words with the spaces before them, line ends, and spaces before those or at the end.
+WORDS = re.compile(" *[^ \n]+| +|\n")
+#: Characters that are searched for pieces at a time.
+WINDOW = 128
 
 
 class Remembered(dict):
@@ -60,7 +62,7 @@ class PieceEncoder:
         if (
             model.normalize("ﬁ  Á ").replace(SPACE, " ") != " ﬁ  Á "
             or len(set(single)) < len(single)
-            or any(pair[1] == SPACE != pair[0] for pair in self.inside)
+            or any(pair[1] == SPACE != pair[0] or "\n" in pair for pair in self.inside)
             or any(character not in self.ids for pair in self.inside for character in pair)
         ):
             raise ValueError("the model changes characters, has pieces of equal score or has pieces that go beyond a word")
@@ -97,26 +99,30 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all pieces themselves."""
-        fits, shorter, end = self.fits, self.shorter, len(text)
-        found = [piece for _, piece in self.automaton.iter_long(text)]
-        wrong = next((i for i, pair in enumerate(zip(found, found[1:]), 1) if not fits[pair]), 0)
-        if not wrong:
-            return found
-        piece = found[wrong]
-        del found[wrong:]
-        at, failed = sum(map(len, found)), bytearray(end + 1)
+        fits, shorter, longest_in, end = self.fits, self.shorter, self.automaton.iter_long, len(text)
+        found, at, last, failed = [], 0, None, bytearray(end + 1)
         while at < end:
-            last = found[-1] if found else None
-            while piece and (failed[at + len(piece)] or (last and not fits[last, piece])):
-                piece = shorter[piece]
-            if piece:
+            # The longest piece at the end of a window may be longer in the text: there a new one starts.
+            piece, edge = None, end if at + WINDOW >= end else at + WINDOW - self.longest
+            for _, piece in longest_in(text[at : at + WINDOW]):
+                if at > edge or failed[at + len(piece)] or (last and not fits[last, piece]):
+                    break
                 found.append(piece)
                 at += len(piece)
-                piece = next((x for _, x in self.automaton.iter_long(text[at : at + self.longest])), None)
+                last = piece
             else:
-                failed[at] = 1
-                piece = shorter[found.pop()]
-                at -= len(last)
+                continue
+            if at > edge:
+                continue
+            while not (piece := shorter[piece]) or failed[at + len(piece)] or (last and not fits[last, piece]):
+                if not piece:  # nothing fits here, so the piece before must be shorter
+                    failed[at] = 1
+                    piece = found.pop()
+                    at -= len(piece)
+                    last = found[-1] if found else None
+            found.append(piece)
+            at += len(piece)
+            last = piece
         return found
 
     def word_ids(self, word: str) -> bytes:
