@@ -6,9 +6,9 @@ its k-th call. Everything is a join or an aggregate, so lookups are deterministi
 per distinct URL and never repeat when a result is read twice.
 
 Per-URL chains are computed with partial aggregates (``min`` over a struct ordered by
-``requested_at, reply_id``), so a URL called hundreds of times never lands in one task whole.
-Fares join the per-URL outcome table on the URL; AQE turns that join into a broadcast when the
-table is small at run time and splits hot URLs of the fare side otherwise.
+``requested_at, reply_id``), so a URL called hundreds of times never lands in one task whole. The
+per-URL table is stored, and fares get its rows through ``look_up``, which leaves fares of popular
+prices where they are: one price may belong to most fares without filling a task.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareweek.functions.prices import DEFAULT_SERVICE_URL, conversion_url, outcome_error, price_from_json
+from fareweek.operators.lookup import look_up
 from fareweek.schema import CONVERTED_PRICE, SOURCE_COLUMNS
+from fareweek.session import stored
 
 FAILED_PRICE = -1.0
 NO_REPLY = "no_reply"
@@ -108,11 +110,11 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
 def fetch_responses(fares: DataFrame, replies: DataFrame, base_url: str = DEFAULT_SERVICE_URL) -> DataFrame:
     """Each fare's request URL with the status, body and error its lookup got.
 
-    A URL never called gives status null, an empty body and the error ``no reply``.
+    A URL never called gives status null, an empty body and the error ``no reply``. ``fares`` are read
+    more than once, so pass stored ones.
     """
-    urls = with_urls(fares, base_url)
-    calls = url_calls(replies)
-    joined = urls.join(calls, "url", "left")
+    calls = stored(url_calls(replies).drop("attempts"), "calls")
+    joined = look_up(with_urls(fares, base_url).select(*SOURCE_COLUMNS, "url"), calls, "url")
     called = F.col("reply_id").isNotNull()
     return joined.select(
         *SOURCE_COLUMNS,
@@ -133,13 +135,17 @@ def convert_prices(
 
     Every input row comes out exactly once. Failures keep their row with -1.0 as the price and a
     cause: ``no_reply`` (URL never answered), ``transport``, ``status`` or ``body``. The output
-    also carries ``attempts``, the number of calls the lookup used.
+    also carries ``attempts``, the number of calls the lookup used. ``fares`` are read more than once,
+    so pass stored ones.
     """
     return convert_with_calls(fares, url_calls(replies, max_retries), base_url)
 
 
 def convert_with_calls(fares: DataFrame, calls: DataFrame, base_url: str = DEFAULT_SERVICE_URL) -> DataFrame:
-    """Join fares to a per-URL calls table (url, status, body, error, attempts) and tag outcomes."""
+    """Join fares to a per-URL calls table (url, status, body, error, attempts) and tag outcomes.
+
+    Calls without attempts stand for URLs that are known to give no reply.
+    """
     outcomes = call_outcomes(calls).select(
         "url",
         F.col(CONVERTED_PRICE).alias("_converted"),
@@ -147,10 +153,9 @@ def convert_with_calls(fares: DataFrame, calls: DataFrame, base_url: str = DEFAU
         F.col("conversion_error").alias("_error"),
         F.col("attempts").alias("_attempts"),
     )
-    joined = with_urls(fares.drop(CONVERTED_PRICE, "conversion_ok", "conversion_error"), base_url).join(
-        outcomes, "url", "left"
-    )
-    called = F.col("_attempts").isNotNull()
+    rows = with_urls(fares.drop(CONVERTED_PRICE, "conversion_ok", "conversion_error"), base_url)
+    joined = look_up(rows, stored(outcomes, "outcomes"), "url")
+    called = F.coalesce(F.col("_attempts"), F.lit(0)) > 0
     return joined.select(
         *[c for c in joined.columns if not c.startswith("_") and c != "url"],
         F.when(called, F.col("_converted")).otherwise(F.lit(FAILED_PRICE)).alias(CONVERTED_PRICE),
@@ -169,5 +174,8 @@ def failed_rows(converted: DataFrame) -> DataFrame:
 
 
 def recombine_outcomes(converted: DataFrame) -> DataFrame:
-    """Converted rows followed by failed rows, duplicates kept: a union all of the two branches."""
+    """Converted rows followed by failed rows, duplicates kept: a union all of the two branches.
+
+    Both branches read ``converted``, so pass a stored table.
+    """
     return converted_rows(converted).unionByName(failed_rows(converted))

@@ -18,7 +18,7 @@ from fareweek.functions.prices import DEFAULT_SERVICE_URL, conversion_url, price
 from fareweek.operators import decode, documents, enrich, reports, weeks
 from fareweek.plans import jobs
 from fareweek.schema import FARE_COLUMNS, OPTIONAL_COLUMNS, SOURCE_COLUMNS, WEEK
-from fareweek.session import run_dir
+from fareweek.session import run_dir, stored
 from fareweek.sinks import tables
 from fareweek.sinks.bulk import accept_all, send_bulk
 from fareweek.sinks.index_store import UPSERT, IndexStore
@@ -151,6 +151,11 @@ def documents_with_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 # Price conversion ---------------------------------------------------------------------------
 
+def _prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What a price lookup needs of each fare, decoded once and stored."""
+    return stored(_fares(spark, folder).select(*SOURCE_COLUMNS, WEEK, "trip_price_avg"), "prices")
+
+
 def conversion_urls(spark: SparkSession, folder: str) -> DataFrame:
     return _fares(spark, folder).select(
         *SOURCE_COLUMNS, "trip_price_avg", conversion_url("trip_price_avg", DEFAULT_SERVICE_URL).alias("url")
@@ -158,7 +163,7 @@ def conversion_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.fetch_responses(_fares(spark, folder), price_replies(spark, folder))
+    return enrich.fetch_responses(_prices(spark, folder), price_replies(spark, folder))
 
 
 def reply_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +179,7 @@ def conversion_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _converted(spark: SparkSession, folder: str, max_retries: int = 0) -> DataFrame:
-    return enrich.convert_prices(_fares(spark, folder), price_replies(spark, folder), max_retries=max_retries)
+    return enrich.convert_prices(_prices(spark, folder), price_replies(spark, folder), max_retries=max_retries)
 
 
 def converted_prices(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,14 +199,14 @@ def failed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recombined_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.recombine_outcomes(converted_prices(spark, folder))
+    return enrich.recombine_outcomes(stored(converted_prices(spark, folder), "converted"))
 
 
 def week_outcome_summary(
     spark: SparkSession, folder: str, skip: int = 15, take: int = 2, max_retries: int = 0
 ) -> DataFrame:
     """Rows, converted and failed per week a converted load selects."""
-    fares = _fares(spark, folder)
+    fares = _prices(spark, folder)
     chosen = weeks.keep_weeks(fares, weeks.select_weeks(fares, skip, take))
     converted = enrich.convert_prices(chosen, price_replies(spark, folder), max_retries=max_retries)
     return converted.groupBy(WEEK).agg(
