@@ -29,6 +29,7 @@ from fareweek.schema import (
     SOURCE_COLUMNS,
     WEEK,
 )
+from fareweek.session import stored
 
 _FIELDS = "_fields"
 
@@ -92,6 +93,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).select("*", observation_week(FEED_COLUMNS[0]).alias(WEEK), F.lit(0.0).alias(CONVERTED_PRICE))
 
 
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` done once: its rows stored in the shared folder and read back.
+
+    Validation, week counts and all writes of a load then read columns instead of decoding lines again.
+    The text is kept of invalid lines only. Rows lie in order of their week within each file, so
+    reading some weeks skips most of the table.
+    """
+    parsed = parse_lines(lines).withColumn("value", F.when(~F.col("is_valid"), F.col("value")))
+    return stored(parsed.sortWithinPartitions("is_valid", WEEK), "decoded")
+
+
 def decode_fares(lines: DataFrame) -> DataFrame:
     """Valid lines as typed fares: file_name, line_no and the 31 fare columns."""
     return decoded_from(parse_lines(lines))

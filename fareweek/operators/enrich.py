@@ -86,6 +86,7 @@ def url_calls(replies: DataFrame, max_retries: int = 0) -> DataFrame:
         )
     return current.select(
         "url",
+        F.col(_CALL).getField("requested_at").alias("requested_at"),
         F.col(_CALL).getField("reply_id").alias("reply_id"),
         F.col(_CALL).getField("status").alias("status"),
         F.col(_CALL).getField("body").alias("body"),
@@ -141,10 +142,13 @@ def convert_prices(
     return convert_with_calls(fares, url_calls(replies, max_retries), base_url)
 
 
-def convert_with_calls(fares: DataFrame, calls: DataFrame, base_url: str = DEFAULT_SERVICE_URL) -> DataFrame:
+def convert_with_calls(
+    fares: DataFrame, calls: DataFrame, base_url: str = DEFAULT_SERVICE_URL, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Join fares to a per-URL calls table (url, status, body, error, attempts) and tag outcomes.
 
-    Calls without attempts stand for URLs that are known to give no reply.
+    Calls without attempts stand for URLs that are known to give no reply. Columns of ``calls`` named in
+    ``keep`` come along.
     """
     outcomes = call_outcomes(calls).select(
         "url",
@@ -152,16 +156,18 @@ def convert_with_calls(fares: DataFrame, calls: DataFrame, base_url: str = DEFAU
         F.col("conversion_ok").alias("_ok"),
         F.col("conversion_error").alias("_error"),
         F.col("attempts").alias("_attempts"),
+        *keep,
     )
     rows = with_urls(fares.drop(CONVERTED_PRICE, "conversion_ok", "conversion_error"), base_url)
     joined = look_up(rows, stored(outcomes, "outcomes"), "url")
     called = F.coalesce(F.col("_attempts"), F.lit(0)) > 0
     return joined.select(
-        *[c for c in joined.columns if not c.startswith("_") and c != "url"],
+        *[c for c in joined.columns if not c.startswith("_") and c != "url" and c not in keep],
         F.when(called, F.col("_converted")).otherwise(F.lit(FAILED_PRICE)).alias(CONVERTED_PRICE),
         F.when(called, F.col("_ok")).otherwise(F.lit(False)).alias("conversion_ok"),
         F.when(called, F.col("_error")).otherwise(F.lit(NO_REPLY)).alias("conversion_error"),
         F.coalesce(F.col("_attempts"), F.lit(0)).alias("attempts"),
+        *keep,
     )
 
 

@@ -1,9 +1,9 @@
 """End-to-end load jobs.
 
-Every job parses the whole feed once for a validation pass (``week_profile``: per-week valid
-rows and the invalid line count in one aggregate) before it writes anything; a strict job
-stops there when any line is broken. Weeks are chosen on the driver from that profile, which
-holds one row per week present, and the write pass reads only those weeks' lines.
+Every job decodes the feed once, into a stored table (``stage_lines``). Validation (``week_profile``:
+per-week valid rows and the invalid line count in one aggregate) reads two columns of it before
+anything else is written; a strict job stops there when any line is broken. Weeks are chosen on the
+driver from that profile, which holds one row per week present, and the writes read only those weeks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareweek.functions.prices import DEFAULT_SERVICE_URL
-from fareweek.operators.decode import decoded_from, malformed_from, parse_lines
+from fareweek.operators.decode import decoded_from, malformed_from, stage_lines
 from fareweek.operators.documents import (
     ALL_WEEKS_PREFIX,
     CONVERTED_PREFIX,
@@ -29,7 +29,8 @@ from fareweek.operators.documents import (
 from fareweek.operators.enrich import convert_prices, convert_with_calls
 from fareweek.operators.reports import weeks_changed_since
 from fareweek.operators.service import Transport, convert_prices_live
-from fareweek.operators.weeks import DEFAULT_SKIP, WeekProfile, keep_weeks, week_profile
+from fareweek.operators.stored_replies import ReplyStore, convert_with_stored_replies
+from fareweek.operators.weeks import DEFAULT_SKIP, WeekProfile, keep_weeks, week_digests, week_profile
 from fareweek.schema import FARE_COLUMNS, SOURCE_COLUMNS, WEEK
 from fareweek.session import stored
 from fareweek.sinks.bulk import SearchCluster
@@ -100,7 +101,7 @@ def weekly_load(
     ``mode="replace"`` re-indexes the chosen weeks instead of appending, so a rerun leaves one
     document per source line.
     """
-    parsed = parse_lines(lines)
+    parsed = stage_lines(lines)
     profile = _validate(parsed, on_error, quarantine_path)
     weeks = profile.select(skip, take)
     indexes = [f"{prefix}-{w}" for w in weeks]
@@ -138,7 +139,7 @@ def _history_load(
     lines: DataFrame, store: IndexStore | SearchCluster, index: Column, on_error: str,
     quarantine_path: str | None, mode: str, weeks: tuple[int, int] | None,
 ) -> LoadReport:
-    parsed = parse_lines(lines)
+    parsed = stage_lines(lines)
     profile = _validate(parsed, on_error, quarantine_path)
     fares, chosen = decoded_from(parsed), profile.weeks
     if weeks is not None:
@@ -162,6 +163,7 @@ _PROGRESS_SCHEMA = T.StructType(
         T.StructField("converted", T.LongType()),
         T.StructField("failed", T.LongType()),
         T.StructField("finished_at", T.TimestampType()),
+        T.StructField("digest", T.StringType()),
     ]
 )
 
@@ -183,6 +185,9 @@ def converted_weekly_load(
     progress_path: str | None = None,
     max_retries: int = 0,
     service_url: str = DEFAULT_SERVICE_URL,
+    replies: ReplyStore | None = None,
+    keep_current: bool = False,
+    open_requests: int = 1,
 ) -> LoadReport:
     """Load the ``take`` weeks before the ``skip`` latest, converting each average price.
 
@@ -193,27 +198,43 @@ def converted_weekly_load(
     week's index is replaced from the checkpoint and the week is recorded in the progress log at
     ``progress_path`` when given. A restarted load skips weeks the log records and replaces a
     week that was only partly written, and loads a week again when the feed now has other rows of it
-    than the log records.
+    than the log records, be it a corrected file with as many rows.
+
+    A load that runs whenever files have arrived needs two more arguments. With ``replies``, each price
+    is asked for once over all runs, failures included. With ``keep_current``, weeks that earlier runs
+    loaded are brought up to date too, selected again or not.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(lines)
+    parsed = stage_lines(lines)
     profile = _validate(parsed, on_error, quarantine_path)
     weeks = profile.select(skip, take)
-    done: dict[str, int] = {}
+    done: dict[int, str] = {}
     if progress_path is not None:
-        done = {r["index"]: r["rows"] for r in completed_indexes(spark, progress_path).collect()}
+        log = completed_indexes(spark, progress_path).collect()
+        done = {r[WEEK]: r["digest"] for r in log if r["index"] == f"{prefix}-{r[WEEK]}"}
+    elif keep_current:
+        raise ValueError("keeping loaded weeks current needs a progress log")
+    if keep_current:
+        weeks = sorted({*weeks, *(w for w in done if w in profile.rows)})
     report = LoadReport(weeks, {w: profile.rows[w] for w in weeks}, profile.invalid_lines,
                         [f"{prefix}-{w}" for w in weeks])
-    pending = [w for w in weeks if done.get(f"{prefix}-{w}") != profile.rows[w]]
+    digests = week_digests(decoded_from(parsed), weeks) if progress_path is not None else {}
+    pending = [w for w in weeks if w not in done or done[w] != digests[w]]
     report.skipped_weeks = [w for w in weeks if w not in pending]
     if not pending:
         return report
-    # One pass over the feed converts every pending week; the checkpoint (in the shared folder)
-    # holds only those weeks' rows, so each lookup runs once and the per-week writes and counts
-    # read the checkpoint instead of the feed.
+    # All pending weeks are converted in one pass. The result is stored, so each lookup runs once
+    # though the rows are both counted and written, one week at a time.
     fares = keep_weeks(decoded_from(parsed), pending)
-    convert = convert_prices if isinstance(prices, DataFrame) else convert_prices_live
-    converted = convert(fares, prices, service_url, max_retries).checkpoint(eager=True)
+    if replies is not None:
+        converted = convert_with_stored_replies(
+            fares, replies, prices, None, False, service_url, max_retries, open_requests
+        )
+    elif isinstance(prices, DataFrame):
+        converted = convert_prices(fares, prices, service_url, max_retries)
+    else:
+        converted = convert_prices_live(fares, prices, service_url, max_retries, open_requests)
+    converted = stored(converted, "converted")
     totals = {
         r[WEEK]: (r["rows"], r["converted"])
         for r in converted.groupBy(WEEK)
@@ -230,7 +251,7 @@ def converted_weekly_load(
         report.failed_per_week[week] = rows - ok
         if progress_path is not None:
             record = spark.createDataFrame(
-                [(index, week, rows, ok, rows - ok, dt.datetime.now(dt.timezone.utc))], _PROGRESS_SCHEMA
+                [(index, week, rows, ok, rows - ok, dt.datetime.now(dt.timezone.utc), digests[week])], _PROGRESS_SCHEMA
             )
             write_partitioned(record, progress_path, "index", REPLACE)
     return report
@@ -264,9 +285,9 @@ def read_loaded(spark: SparkSession, store: IndexStore, indexes: list[str]) -> D
 def ingest_fares(lines: DataFrame, table_path: str, quarantine_path: str, mode: str = APPEND) -> None:
     """Decode the feed into a week-partitioned typed table and quarantine its invalid lines.
 
-    Both writes come from one parse definition; each line lands in exactly one of them.
+    Lines are decoded once for both writes; each lands in exactly one of them.
     """
-    parsed = parse_lines(lines)
+    parsed = stage_lines(lines)
     write_quarantine(malformed_from(parsed), quarantine_path, "append" if mode == APPEND else "overwrite")
     write_fare_table(decoded_from(parsed), table_path, mode)
 
@@ -286,10 +307,10 @@ def incremental_ingest(
     The quarantine is rewritten with the invalid lines of all files. Returns the rebuilt weeks.
     """
     new_files = files.where(F.col("delivered_at") > F.lit(since)).select("file_name")
-    new_fares = decoded_from(parse_lines(lines.join(new_files, "file_name", "left_semi")))
+    new_fares = decoded_from(stage_lines(lines.join(new_files, "file_name", "left_semi")))
     changed = weeks_changed_since(new_fares, files, since)
     weeks = sorted(r[WEEK] for r in changed.select(WEEK).collect())
-    parsed = parse_lines(lines)
+    parsed = stage_lines(lines)
     write_quarantine(malformed_from(parsed), quarantine_path)
     if weeks:
         write_fare_table(keep_weeks(decoded_from(parsed), weeks), table_path, REPLACE)
