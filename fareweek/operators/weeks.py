@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweek.schema import FARE_COLUMNS, SOURCE_COLUMNS, WEEK
@@ -105,15 +105,19 @@ def week_profile(parsed: DataFrame) -> WeekProfile:
     return WeekProfile(rows=rows, invalid_lines=invalid)
 
 
+def row_hash() -> Column:
+    """A 64-bit hash of a fare: its source line and all its columns."""
+    columns = [*SOURCE_COLUMNS, *FARE_COLUMNS]
+    # Hashes skip nulls, so which columns are null is hashed too.
+    return F.xxhash64(*columns, F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns]))
+
+
 def week_digests(fares: DataFrame, weeks: list[int]) -> dict[int, str]:
     """For each of ``weeks``, a digest of its rows that does not depend on their order.
 
     It changes when a row comes, goes or differs in any column, and when a repeated row is repeated
     more or less often.
     """
-    columns = [*SOURCE_COLUMNS, *FARE_COLUMNS]
-    # Hashes skip nulls, so which columns are null is hashed too.
-    nulls = F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])
-    row = F.xxhash64(*columns, nulls).cast("decimal(20,0)")
-    sums = keep_weeks(fares, weeks).groupBy(WEEK).agg(F.count(F.lit(1)).alias("rows"), F.sum(row).alias("sum"))
+    total = F.sum(row_hash().cast("decimal(20,0)"))
+    sums = keep_weeks(fares, weeks).groupBy(WEEK).agg(F.count(F.lit(1)).alias("rows"), total.alias("sum"))
     return {r[WEEK]: f"{r['rows']}:{r['sum']}" for r in sums.collect()}

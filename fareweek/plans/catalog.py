@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fareweek.functions.fields import split_fields as split_fields_expr
 from fareweek.functions.prices import DEFAULT_SERVICE_URL, conversion_url, price_from_json as price_expr
-from fareweek.operators import decode, documents, enrich, reports, weeks
+from fareweek.operators import decode, documents, enrich, history, reports, weeks
+from fareweek.operators.stored_replies import ReplyStore, convert_with_stored_replies
 from fareweek.plans import jobs
 from fareweek.schema import FARE_COLUMNS, OPTIONAL_COLUMNS, SOURCE_COLUMNS, WEEK
 from fareweek.session import run_dir, stored
@@ -226,6 +227,35 @@ def route_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_price_history(_fares(spark, folder))
 
 
+def week_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each observation week was after every week of waiting."""
+    return history.week_completeness(_fares(spark, folder), feed_files(spark, folder))
+
+
+def resent_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat an observation delivered before, each with the line that came first."""
+    return history.resent_observations(_fares(spark, folder), feed_files(spark, folder))
+
+
+def bargain_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Fares at half or less of what their route usually cost in the half-year before."""
+    return history.bargain_fares(_fares(spark, folder))
+
+
+def stored_reply_conversions(
+    spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_SINCE, max_age: dt.timedelta = dt.timedelta(days=30)
+) -> DataFrame:
+    """All prices converted at ``as_of``, when the calls made until then are the stored replies.
+
+    Later calls stand for the service, which is asked for prices without a reply of the last ``max_age``.
+    """
+    store, replies = ReplyStore(run_dir(spark, "stored-replies")), price_replies(spark, folder)
+    store.add(replies.where(F.col("requested_at") <= F.lit(as_of)))
+    later = replies.where(F.col("requested_at") > F.lit(as_of))
+    converted = convert_with_stored_replies(_prices(spark, folder), store, later, after=as_of - max_age)
+    return converted.select(*SOURCE_COLUMNS, *CONVERTED_COLUMNS, "reused")
+
+
 def conversion_error_causes(spark: SparkSession, folder: str) -> DataFrame:
     failed = enrich.failed_rows(_converted(spark, folder))
     return failed.groupBy(WEEK, "conversion_error").agg(F.count(F.lit(1)).alias("rows"))
@@ -321,6 +351,22 @@ def converted_load_resume(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_loaded(spark, store, report.indexes)
 
 
+def scheduled_converted_load(spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:
+    """A converted load run for the files delivered up to ``since``, and again when all have arrived."""
+    root = run_dir(spark, "scheduled-load")
+    store, replies = jobs.converted_store(root + "/index"), ReplyStore(root + "/replies")
+    lines, files = fare_lines(spark, folder), feed_files(spark, folder)
+    early = files.where(F.col("delivered_at") <= F.lit(since)).select("file_name")
+    loaded: set[str] = set()
+    for delivered in (lines.join(early, "file_name", "left_semi"), lines):
+        report = jobs.converted_weekly_load(
+            delivered, price_replies(spark, folder), store, on_error=jobs.QUARANTINE, quarantine_path=root + "/quarantine",
+            progress_path=root + "/progress", replies=replies, keep_current=True,
+        )
+        loaded.update(report.indexes)
+    return jobs.read_loaded(spark, store, sorted(loaded))
+
+
 def repaired_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """A converted load whose failed rows are then looked up once more, with each URL's second call."""
     root = run_dir(spark, "repaired-conversions")

@@ -251,3 +251,59 @@ _CONVERTED_LOAD = (
 )
 SQL["converted_load_resume"] = _CONVERTED_LOAD
 SQL["converted_weekly_load"] = _CONVERTED_LOAD + " AND NOT EXISTS (SELECT 1 FROM malformed)"
+
+# The same loads run again with more files: weeks that either run selects, from all files.
+SQL["scheduled_converted_load"] = _CONVERTED_LOAD.replace(
+    _selected(15, 2),
+    "early AS (SELECT DISTINCT observation_week FROM fares WHERE file_name IN (SELECT file_name FROM feed_files "
+    "WHERE delivered_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00')), "
+    "selected AS ((SELECT observation_week FROM early ORDER BY 1 DESC LIMIT 2 OFFSET 15) UNION "
+    "(SELECT observation_week FROM (SELECT DISTINCT observation_week FROM fares) w ORDER BY 1 DESC LIMIT 2 OFFSET 15))",
+)
+
+SQL["convert_with_stored_replies"] = (
+    _with(_URLS, _CALLS).rstrip()
+    + ", timed AS (SELECT o.*, r.requested_at, r.requested_at > TIMESTAMPTZ '2026-06-01 00:00:00+00' AS later "
+    "FROM outcome o JOIN price_replies r USING (reply_id)), "
+    "kept AS (SELECT url, arg_max(price, (requested_at, reply_id)) AS price, max(requested_at) AS requested_at "
+    "FROM timed WHERE ok AND NOT later GROUP BY url), "
+    "fresh AS (SELECT url, price FROM kept WHERE requested_at > TIMESTAMPTZ '2026-05-02 00:00:00+00'), "
+    "asked AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY requested_at, reply_id) AS nth "
+    "FROM timed WHERE later) l WHERE nth = 1) "
+    "SELECT u.file_name, u.line_no, u.trip_price_avg, "
+    "CASE WHEN k.url IS NOT NULL THEN k.price WHEN a.ok THEN a.price ELSE -1.0 END AS trip_price_avg_2, "
+    "k.url IS NOT NULL OR coalesce(a.ok, false) AS conversion_ok, "
+    "CASE WHEN k.url IS NOT NULL OR a.ok THEN NULL WHEN a.url IS NULL THEN 'no_reply' ELSE a.cause END AS conversion_error, "
+    "k.url IS NOT NULL AS reused FROM urls u LEFT JOIN fresh k ON u.url = k.url LEFT JOIN asked a ON u.url = a.url"
+)
+
+SQL["week_completeness"] = (
+    _with()
+    + "SELECT observation_week, weeks_late, CAST(rows AS BIGINT) AS rows, "
+    "CAST(sum(rows) OVER (PARTITION BY observation_week ORDER BY weeks_late) AS BIGINT) AS rows_so_far, "
+    "sum(rows) OVER (PARTITION BY observation_week ORDER BY weeks_late) / sum(rows) OVER (PARTITION BY observation_week) "
+    "AS share_so_far FROM (SELECT observation_week, CAST((date_diff('day', DATE '2000-01-01', "
+    "CAST(delivered_at AT TIME ZONE 'UTC' AS DATE)) + 1 - 3) // 7 + 1 - observation_week AS INTEGER) AS weeks_late, count(*) AS rows "
+    "FROM fares JOIN feed_files USING (file_name) GROUP BY ALL) c"
+)
+
+_OBSERVATION = ", ".join(name for name, _ in FEED_FIELDS)
+SQL["resent_observations"] = (
+    _with()
+    + "SELECT file_name, line_no, first_file_name, first_line_no FROM (SELECT file_name, line_no, row_number() OVER w AS nth, "
+    "first_value(file_name) OVER w AS first_file_name, first_value(line_no) OVER w AS first_line_no "
+    f"FROM fares JOIN feed_files USING (file_name) WINDOW w AS (PARTITION BY {_OBSERVATION} "
+    "ORDER BY delivered_at, file_name, line_no)) o WHERE nth > 1"
+)
+
+_SAME_ROUTE = " AND ".join(
+    f"a.{name} = b.{name}"
+    for name in ("trip_origin_airport_id", "trip_destination_airport_id", "is_trip_one_way", "searched_cabin_class")
+)
+SQL["bargain_fares"] = (
+    _with("finite AS (SELECT * FROM fares WHERE isfinite(trip_price_avg))")
+    + "SELECT * FROM (SELECT a.file_name, a.line_no, a.observation_week, a.trip_price_avg, "
+    "median(b.trip_price_avg) AS usual_price, CAST(count(*) AS BIGINT) AS compared_lines "
+    f"FROM (SELECT DISTINCT * FROM finite) a JOIN finite b ON {_SAME_ROUTE} AND b.observation_week BETWEEN a.observation_week - 26 AND a.observation_week - 1 "
+    "GROUP BY ALL) m WHERE compared_lines >= 5 AND trip_price_avg <= usual_price / 2"
+)
