@@ -417,8 +417,8 @@ def incremental_ingest(spark: SparkSession, folder: str, since: dt.datetime = DE
     """Build the table from files delivered up to ``since``, then merge in the later ones."""
     root = run_dir(spark, "incremental-ingest")
     lines, files = fare_lines(spark, folder), feed_files(spark, folder)
-    jobs.initial_ingest(lines, files, root + "/fares", root + "/quarantine", since)
-    jobs.incremental_ingest(lines, files, root + "/fares", root + "/quarantine", since)
+    for ingest in (jobs.initial_ingest, jobs.incremental_ingest):
+        ingest(lines, files, root + "/fares", root + "/quarantine", since, root + "/file-weeks")
     return tables.read_fare_table(spark, root + "/fares")
 
 

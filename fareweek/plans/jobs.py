@@ -27,7 +27,6 @@ from fareweek.operators.documents import (
     parse_documents,
 )
 from fareweek.operators.enrich import convert_prices, convert_with_calls
-from fareweek.operators.reports import weeks_changed_since
 from fareweek.operators.service import Transport, convert_prices_live
 from fareweek.operators.stored_replies import ReplyStore, convert_with_stored_replies
 from fareweek.operators.weeks import DEFAULT_SKIP, WeekProfile, keep_weeks, week_digests, week_profile
@@ -39,6 +38,7 @@ from fareweek.sinks.tables import (
     APPEND,
     REPLACE,
     read_partitioned,
+    read_quarantine,
     write_fare_table,
     write_partitioned,
     write_quarantine,
@@ -282,14 +282,34 @@ def read_loaded(spark: SparkSession, store: IndexStore, indexes: list[str]) -> D
     return parsed.select("index", *SOURCE_COLUMNS, *FARE_COLUMNS, *side)
 
 
-def ingest_fares(lines: DataFrame, table_path: str, quarantine_path: str, mode: str = APPEND) -> None:
+def ingest_fares(
+    lines: DataFrame, table_path: str, quarantine_path: str, mode: str = APPEND, index_path: str | None = None
+) -> None:
     """Decode the feed into a week-partitioned typed table and quarantine its invalid lines.
 
-    Lines are decoded once for both writes; each lands in exactly one of them.
+    Lines are decoded once for both writes; each lands in exactly one of them. ``index_path`` names a
+    table that then holds how many rows each file has of each week, see ``incremental_ingest``.
     """
     parsed = stage_lines(lines)
     write_quarantine(malformed_from(parsed), quarantine_path, "append" if mode == APPEND else "overwrite")
     write_fare_table(decoded_from(parsed), table_path, mode)
+    if index_path is not None:
+        file_weeks(decoded_from(parsed)).write.mode("append" if mode == APPEND else "overwrite").parquet(index_path)
+
+
+def file_weeks(fares: DataFrame) -> DataFrame:
+    """How many rows each file has of each week."""
+    return fares.groupBy("file_name", WEEK).agg(F.count(F.lit(1)).alias("rows"))
+
+
+_FILE_WEEKS_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField(WEEK, T.IntegerType()), T.StructField("rows", T.LongType())]
+)
+
+
+def _append_missing(rows: DataFrame, present: DataFrame, key: list[str], path: str) -> None:
+    """Append the rows whose key is not among those present, so that a repeated run adds nothing."""
+    stored(rows.join(present.select(*key), key, "left_anti").select(*rows.columns), "missing").write.mode("append").parquet(path)
 
 
 def incremental_ingest(
@@ -298,30 +318,36 @@ def incremental_ingest(
     table_path: str,
     quarantine_path: str,
     since: dt.datetime,
+    index_path: str,
 ) -> list[int]:
     """Merge files delivered after ``since`` into a typed table built from the earlier ones.
 
     Only weeks that new files touch are rebuilt, each from the valid lines of all files, and swapped
-    in by dynamic partition overwrite; other week partitions are not rewritten. The table itself is
-    never read, so a run that was stopped while it replaced partitions is made good by the next one.
-    The quarantine is rewritten with the invalid lines of all files. Returns the rebuilt weeks.
+    in by dynamic partition overwrite; other week partitions are not rewritten. The index at
+    ``index_path`` tells which earlier files hold such a week: no others are decoded. The table itself
+    is never read, so a run that was stopped while it replaced partitions is made good by the next one
+    with the same ``since``. Returns the rebuilt weeks.
     """
-    new_files = files.where(F.col("delivered_at") > F.lit(since)).select("file_name")
-    new_fares = decoded_from(stage_lines(lines.join(new_files, "file_name", "left_semi")))
-    changed = weeks_changed_since(new_fares, files, since)
-    weeks = sorted(r[WEEK] for r in changed.select(WEEK).collect())
-    parsed = stage_lines(lines)
-    write_quarantine(malformed_from(parsed), quarantine_path)
+    spark = lines.sparkSession
+    new_files = files.where(F.col("delivered_at") > F.lit(since)).select("file_name").distinct()
+    new = stage_lines(lines.join(new_files, "file_name", "left_semi"))
+    found = file_weeks(decoded_from(new))
+    weeks = sorted(r[WEEK] for r in found.select(WEEK).distinct().collect())
+    index = read_partitioned(spark, index_path, _FILE_WEEKS_SCHEMA)
     if weeks:
-        write_fare_table(keep_weeks(decoded_from(parsed), weeks), table_path, REPLACE)
+        holding = keep_weeks(index, weeks).select("file_name").distinct().join(new_files, "file_name", "left_anti")
+        old = stage_lines(lines.join(holding, "file_name", "left_semi"))
+        write_fare_table(keep_weeks(decoded_from(new.union(old)), weeks), table_path, REPLACE)
+    _append_missing(malformed_from(new), read_quarantine(spark, quarantine_path), SOURCE_COLUMNS, quarantine_path)
+    _append_missing(found, index, ["file_name", WEEK], index_path)
     return weeks
 
 
 def initial_ingest(lines: DataFrame, files: DataFrame, table_path: str, quarantine_path: str,
-                   since: dt.datetime) -> None:
-    """Build the typed table from files delivered at or before ``since``."""
+                   since: dt.datetime, index_path: str) -> None:
+    """Build the typed table, and the index of its files, from files delivered at or before ``since``."""
     old_files = files.where(F.col("delivered_at") <= F.lit(since)).select("file_name")
-    ingest_fares(lines.join(old_files, "file_name", "left_semi"), table_path, quarantine_path)
+    ingest_fares(lines.join(old_files, "file_name", "left_semi"), table_path, quarantine_path, index_path=index_path)
 
 
 def default_paths(root: str) -> dict[str, str]:

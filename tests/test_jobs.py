@@ -96,16 +96,42 @@ def test_incremental_ingest_rebuilds_only_touched_weeks(spark, scratch):
         "file_name string, delivered_at timestamp",
     )
     since = dt.datetime(2026, 6, 1)
-    table, q = scratch + "/t", scratch + "/q"
-    jobs.initial_ingest(lines, files, table, q, since)
+    table, q, index = scratch + "/t", scratch + "/q", scratch + "/i"
+    jobs.initial_ingest(lines, files, table, q, since, index)
     untouched = sorted(os.listdir(os.path.join(table, "observation_week=1")))
     for _ in range(2):
-        assert jobs.incremental_ingest(lines, files, table, q, since) == [2]
+        assert jobs.incremental_ingest(lines, files, table, q, since, index) == [2]
+        # Stands for a run that is stopped while it swaps the partition: the next one recovers it.
+        spark.createDataFrame([], read_fare_table(spark, table).drop("observation_week").schema).write.mode("overwrite").parquet(table + "/observation_week=2")
+    assert jobs.incremental_ingest(lines, files, table, q, since, index) == [2]
+    assert read_quarantine(spark, q).count() == 1 and spark.read.parquet(index).count() == 4
     assert sorted(os.listdir(os.path.join(table, "observation_week=1"))) == untouched
     got = sorted((r["file_name"], r["observation_week"]) for r in read_fare_table(spark, table).collect())
     assert got == [("new.gz", 2), ("old.gz", 1), ("old.gz", 2), ("old.gz", 3)]
 
 
+def test_incremental_ingest_decodes_only_files_with_a_touched_week(spark, scratch, monkeypatch):
+    def rows(name, weeks):
+        return [(name, i, line(f0=str(7 * (w - 1) + 3))) for i, w in enumerate(weeks, 1)]
+
+    old, new = rows("a", [1, 1]) + rows("b", [1, 2]) + rows("c", [3]), rows("d", [2])
+    files = spark.createDataFrame([(n, dt.datetime(2026, 7 if n == "d" else 1, 1)) for n in "abcd"], "file_name string, delivered_at timestamp")
+    schema, since = "file_name string, line_no int, value string", dt.datetime(2026, 6, 1)
+    paths = dict(table_path=scratch + "/t", quarantine_path=scratch + "/q", since=since, index_path=scratch + "/i")
+    jobs.initial_ingest(spark.createDataFrame(old, schema), files, **paths)
+    decoded, stage = [], jobs.stage_lines
+
+    def noted(lines):
+        decoded.extend(r["file_name"] for r in lines.select("file_name").distinct().collect())
+        return stage(lines)
+
+    monkeypatch.setattr(jobs, "stage_lines", noted)
+    assert jobs.incremental_ingest(spark.createDataFrame(old + new, schema), files, **paths) == [2]
+    assert sorted(decoded) == ["b", "d"]
+    got = sorted((r["file_name"], r["observation_week"]) for r in read_fare_table(spark, scratch + "/t").collect())
+    assert got == [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", 3), ("d", 2)]
+
+
 def _deliver(landing, name, values):
     path = os.path.join(landing, name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
@@ -128,7 +154,7 @@ def test_streams_survive_restarts(spark, scratch):
         _deliver(landing, name, values)
         if name.endswith("b.gz"):  # a late file, dated long before the others
             os.utime(os.path.join(landing, name), (1.6e9, 1.6e9))
-        queries = ingest_stream(feed_stream(spark, landing), out + "/fares", out + "/q", out + "/ck")
+        queries = [ingest_stream(feed_stream(spark, landing), out + "/fares", out + "/q", out + "/ck")]
         queries.append(week_counts_stream(feed_stream(spark, landing), out + "/counts", out + "/ck-counts"))
         queries.append(convert_stream(feed_stream(spark, landing), replies, out + "/conv", out + "/ck-conv"))
         for query in queries:
