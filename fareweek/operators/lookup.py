@@ -21,6 +21,7 @@ def look_up(rows: DataFrame, answers: DataFrame, key: str | list[str], popular:
     rest = [c for c in answers.columns if c not in keys]
     often = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(popular).select(*keys)
     known = often.dropna().join(answers, keys, "left").select(*keys, *rest)
+    known = rows.sparkSession.createDataFrame(known.toArrow(), known.schema)  # found once, for both joins
     near = rows.join(F.broadcast(known), keys)
     far = rows.join(F.broadcast(known.select(*keys)), keys, "left_anti").join(answers, keys, "left")
     columns = [*rows.columns, *rest]
