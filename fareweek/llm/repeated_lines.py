@@ -23,7 +23,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .select(*DOC, "place", "x.line_no", "x.line")
         .select(*DOC, "place", "line_no", words.alias("words"), F.xxhash64("line").alias("h"), F.xxhash64(F.lit(1), "line").alias("g"))
     )
-    repeated = lines.groupBy("h", "g").count().filter("count > 1").drop("count")
+    # Stored, so that Spark can split the join where a line is part of most documents.
+    repeated = stored(lines.groupBy("h", "g").count().filter("count > 1").drop("count"), "common-lines")
     return lines.join(repeated, ["h", "g"]).dropDuplicates([*DOC, "place"])
 
 
@@ -84,6 +85,7 @@ def later_copies(docs: DataFrame, min_words: int = 50) -> DataFrame:
     key = ["onward", "length", "head", "tail"]
     place = F.struct(*DOC, "start")
     firsts = found.groupBy(*key).agg(F.min(place).alias("first"), F.count("*").alias("copies")).filter("copies > 1")
+    firsts = stored(firsts, "first-runs")  # so that the join can be split at a run of most documents
     covered = (
         found.join(firsts, key)
         .filter(place > F.col("first"))

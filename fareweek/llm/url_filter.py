@@ -9,6 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareweek.operators.lookup import look_up
 from fareweek.session import stored
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -140,9 +141,11 @@ def judge_urls(
     parsed = parsed.withColumn("tokens", url_tokens()).select("page_id", "host", "path", "tokens")
     known = labels.select("page_id", "unwanted").filter("unwanted is not null")
     mined = stored(mined_rules(parsed.join(known, "page_id"), min_support, min_confidence), "url-rules")
-    parsed = only_tokens(parsed, mined.select(F.explode("tokens").alias("token")))
+    parsed = stored(only_tokens(parsed, mined.select(F.explode("tokens").alias("token"))), "page-tokens")
+    found = stored(matching_rules(parsed, mined), "page-rules")
     verdicts = F.create_map(*[F.lit(x) for rule in rules for x in (rule.text, rule.verdict)]) if rules else None
-    judged = parsed.join(matching_rules(parsed, mined), "tokens", "left").withColumn("rule", longest_rule(rules))
+    # Most pages have no token of any rule, so they share one key.
+    judged = look_up(parsed, found, "tokens").withColumn("rule", longest_rule(rules))
     by_method = F.when(F.col("mined_rule").isNotNull(), "block").otherwise("allow")
     verdict = F.coalesce(verdicts[F.col("rule")], by_method) if rules else by_method
     return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "mined_rule", "confidence")

@@ -18,9 +18,12 @@ class WordEncoder(dict):
 
     Such a tokenizer never merges across white space, so a text's ids are those of its words in
     turn. Ids are bytes: little-endian unsigned 32-bit integers. ``limit`` bounds the number of
-    remembered words; when it is reached, remembering starts afresh.
+    remembered words; when it is reached, remembering starts afresh. Words of more than ``LONGEST``
+    bytes, such as encoded files, are not remembered, which bounds the memory too.
     """
 
+    LONGEST = 64
+
     def __init__(self, tokenizer: Tokenizer, limit: int = 700_000):
         super().__init__()
         self.tokenizer = tokenizer
@@ -32,9 +35,10 @@ class WordEncoder(dict):
             ids = self[parts[1].encode()] + self[parts[2].encode()]
         else:
             ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(self) >= self.limit:
-            self.clear()
-        self[word] = ids
+        if len(word) <= self.LONGEST:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: bytes | None) -> bytes:

@@ -52,3 +52,11 @@ def test_forgetting_words_changes_no_ids():
     encoder = type(word_encoder(tokenizer_path()))(Tokenizer.from_file(tokenizer_path()), limit=3)
     text = "alpha, beta. gamma delta alpha beta, alpha"
     assert unpacked(encoder.encode(text.encode())) == expected_ids(text, 1)[:-1]
+
+
+def test_long_words_are_encoded_but_not_remembered():
+    encoder = type(word_encoder(tokenizer_path()))(Tokenizer.from_file(tokenizer_path()))
+    words = [f"{i:05d}" * 400 for i in range(300)]
+    for word in words:
+        assert unpacked(encoder.encode(f"a {word}".encode())) == expected_ids(f"a {word}", 1)[:-1]
+    assert list(encoder) == [b"a"]
