@@ -5,12 +5,15 @@ and, by a coin that depends on the character and the moment, moves on to the nex
 that an edit has put out of step soon fall into step again, so texts at a small edit distance show
 mostly equal characters at equal moments (Chakraborty, Goldenberg and Koucky, 2016). A fingerprint
 keeps what is shown at sampled moments.
+
+To find similar texts, short walks start afresh at anchors throughout the text, so that an edit
+disturbs only the walks around it, wherever it is and however many others there are.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from functools import cache
-from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,22 @@ SAMPLES = 128
 #: The coins repeat after so many moments.
 PERIOD = 4096
 SEED = 20160619
-#: Fingerprints of a bucket that one task compares with each other or with as many others.
+#: One in so many places of a text is an anchor.
+ANCHOR_EVERY = 8
+#: Moments of a walk from an anchor, which passes about half as many characters.
+SHORT_WALK = 32
+#: Buckets that each text is put in.
+BANDS = 12
+#: Characters of the stretches at which two long texts are aligned.
+STRETCH = 16
+#: Sketches of a bucket that one task compares with each other or with as many others.
 BLOCK = 2048
 #: Rows that the table for finding texts has at most.
 SLOTS = 1 << 20
 
 
 @cache
-def waits() -> list[list[int]]:
+def waits() -> list[bytes]:
     """For each character class and moment (within the period), moments until the walk moves on."""
     moves = np.random.default_rng(SEED).random((256, PERIOD)) < 0.5
     table = np.zeros((256, PERIOD), np.int64)
@@ -41,7 +52,7 @@ def waits() -> list[list[int]]:
     for moment in range(PERIOD - 1, -1, -1):
         following = np.where(moves[:, moment], 0, following + 1)
         table[:, moment] = following + 1
-    return table.tolist()
+    return [row.tobytes() for row in table.astype(np.uint8)]
 
 
 @cache
@@ -64,20 +75,38 @@ def digits() -> np.ndarray:
     return np.random.default_rng(SEED + 2).integers(0, 16, (SAMPLES, 256))
 
 
-def fingerprint(text: str | None) -> str:
-    """``SAMPLES`` hexadecimal digits; all 0 for a null or empty text."""
-    if not text:
-        return "0" * SAMPLES
+def character_classes(text: str) -> np.ndarray:
     codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
-    classes = ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
-    wait, moment, entered = waits(), 0, []
-    for character in classes.tobytes():
-        entered.append(moment)
-        moment += wait[character][moment % PERIOD]
-    moments = sampled_moments()
-    sampled = moments[np.arange(SAMPLES), (moments < moment).sum(axis=1) - 1]
-    shown = classes[np.searchsorted(np.array(entered), sampled, side="right") - 1]
-    return "".join(f"{digit:x}" for digit in digits()[np.arange(SAMPLES), shown])
+    return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
+
+
+def version_fingerprints(versions: list[str | None]) -> list[str]:
+    """The fingerprint of each text: ``SAMPLES`` hexadecimal digits, all 0 for a null or empty text.
+
+    The beginning that a text shares with the one before is walked through only once.
+    """
+    wait, moments, found = waits(), sampled_moments(), []
+    before, steps = "", bytearray()
+    for text in versions:
+        if not text:
+            found.append("0" * SAMPLES)
+            continue
+        classes, shared = character_classes(text), common_length(before, 0, text, 0)
+        steps, before = steps[:shared], text
+        moment = int(np.frombuffer(steps, np.uint8).sum())
+        for character in classes[shared:].tobytes():
+            step = wait[character][moment % PERIOD]
+            moment += step
+            steps.append(step)
+        left = np.cumsum(np.frombuffer(bytes(steps), np.uint8), dtype=np.int64)
+        sampled = moments[np.arange(SAMPLES), (moments < moment).sum(axis=1) - 1]
+        shown = classes[np.searchsorted(left, sampled, side="right")]
+        found.append("".join(f"{digit:x}" for digit in digits()[np.arange(SAMPLES), shown]))
+    return found
+
+
+def fingerprint(text: str | None) -> str:
+    return version_fingerprints([text])[0]
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -90,7 +119,8 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     def of(batches):
         for batch in batches:
             for rows in slices(batch):
-                prints = [pa.array([fingerprint(x) for x in rows.column(i).to_pylist()], pa.string()) for i in range(len(texts))]
+                versions = zip(*(rows.column(i).to_pylist() for i in range(len(texts))), strict=True)
+                prints = [pa.array(x, pa.string()) for x in zip(*map(version_fingerprints, versions), strict=True)]
                 yield pa.RecordBatch.from_arrays([rows.column(len(texts)), *prints], ["own", *texts])
 
     kept = [c for c in docs.columns if c not in texts and c not in texts.values()]
@@ -118,41 +148,146 @@ def common_length(a: str, i: int, b: str, j: int) -> int:
     return same
 
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` inserted, removed or replaced characters turn ``a`` into ``b``.
-
-    Few edits are found along diagonals (Ukkonen, 1985), in time that grows with their square. Where
-    that would take longer, the whole distance is computed with bit vectors (Myers, 1999).
-    """
-    goal = len(b) - len(a)
-    if abs(goal) > most:
-        return False
-    reach = {0: common_length(a, 0, b, 0)}
-    for edits in range(min(most, isqrt(len(a))) + 1):
-        if reach.get(goal, -1) >= len(a):
-            return True
-        further = {}
-        for k in range(-edits - 1, edits + 2):
-            i = max(reach.get(k, -2) + 1, reach.get(k - 1, -2), reach.get(k + 1, -2) + 1)
-            i = min(i, len(a), len(b) - k)
-            if i >= max(0, -k):
-                further[k] = i + common_length(a, i, b, i + k)
-        reach = further
-    if most <= isqrt(len(a)):
-        return False
-    codes = np.frombuffer(a.encode("utf-32-le"), "<u4")
-    places = {x: int.from_bytes(np.packbits(codes == ord(x), bitorder="little").tobytes(), "little") for x in set(a)}
-    full, last, distance = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
+def distance(a: str, b: str) -> int:
+    """Characters to insert, remove or replace to turn ``a`` into ``b``, by bit vectors (Myers, 1999)."""
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, character in enumerate(a):
+        places[character] = places.get(character, 0) | 1 << i
+    full, last, edits = (1 << len(a)) - 1, 1 << len(a) >> 1, len(a)
     up, down = full, 0
     for character in b:
         equal = places.get(character, 0)
         across = (((equal & up) + up) ^ up) | equal
         more, less = (down | ~(across | up)) & full, up & across
-        distance += bool(more & last) - bool(less & last)
+        edits += bool(more & last) - bool(less & last)
         more, less = (more << 1 | 1) & full, less << 1 & full
         steady = equal | down
         up, down = (less | ~(steady | more)) & full, more & steady
-    return distance <= most
+    return edits
+
+
+def longest_rise(values: np.ndarray) -> list[int]:
+    """Indexes of a longest increasing subsequence."""
+    lows, ends, before = [], [], []
+    for i, value in enumerate(values.tolist()):
+        at = bisect_left(lows, value)
+        lows[at : at + 1] = [value]
+        ends[at : at + 1] = [i]
+        before.append(ends[at - 1] if at else -1)
+    rise, i = [], ends[-1] if ends else -1
+    while i >= 0:
+        rise.append(i)
+        i = before[i]
+    return rise[::-1]
+
+
+def shared_stretches(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where stretches of ``STRETCH`` characters that each text holds once start, in the order of both."""
+    found = []
+    for text in (a, b):
+        named, width = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64), 1
+        while width < STRETCH:
+            named = (named[:-width] * np.uint64(0x9E3779B97F4A7C15)) ^ (named[width:] + (named[width:] >> np.uint64(29)))
+            width *= 2
+        values, first, count = np.unique(named, return_index=True, return_counts=True)
+        found.append((values[count == 1], first[count == 1]))
+    (left, left_at), (right, right_at) = found
+    _, i, j = np.intersect1d(left, right, assume_unique=True, return_indices=True)
+    i, j = left_at[i], right_at[j]
+    order = np.argsort(i)
+    i, j = i[order], j[order]
+    if (np.diff(j) <= 0).any():
+        rise = longest_rise(j)
+        i, j = i[rise], j[rise]
+    return i, j
+
+
+def within_edits(a: str, b: str, most: int, exact: int = 256, widest: int = 4096) -> bool:
+    """Whether at most ``most`` inserted, removed or replaced characters turn ``a`` into ``b``.
+
+    Texts of more than ``exact`` characters are cut where both hold the same stretch, and the edits
+    of the parts are added up. Parts of more than ``widest`` characters that share no stretch count
+    as rewritten. So the edits are never underrated, and time grows with the length alone.
+    """
+    if abs(len(a) - len(b)) > most:
+        return False
+    if min(len(a), len(b)) <= exact:
+        return distance(a, b) <= most
+    i, j = shared_stretches(a, b)
+    i, j = np.concatenate([[0], i, [len(a)]]), np.concatenate([[0], j, [len(b)]])
+    edits = 0
+    for k in np.flatnonzero((np.diff(i) != 1) | (np.diff(j) != 1)).tolist():
+        one, other = a[i[k] : i[k + 1]], b[j[k] : j[k + 1]]
+        same = common_length(one, 0, other, 0)
+        one, other = one[same:], other[same:]
+        edits += distance(one, other) if min(len(one), len(other)) <= widest else max(len(one), len(other))
+        if edits > most:
+            return False
+    return True
+
+
+@cache
+def short_walks() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What all short walks share: coins, moments that count, and numbers that choose walks."""
+    pick = np.random.default_rng(SEED + 3)
+    coins = pick.random((SHORT_WALK, 256)) < 0.5
+    coins[:, 0] = False  # the class after a text's end
+    counts = np.sort(pick.permutation(SHORT_WALK)[: SHORT_WALK // 2])
+    salts, factors = pick.integers(0, 1 << 63, (2, SAMPLES), np.uint64)
+    return coins, counts, salts, factors * np.uint64(2) + np.uint64(1)
+
+
+def sketches(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each text ``SAMPLES`` digits, two to a byte, and ``BANDS`` buckets.
+
+    A short walk starts at the text's first character and at each anchor, a place whose next four
+    characters have a certain hash. Half of the moments of a walk give its name. Each digit stands
+    for the walk whose name comes first in an order of its own, so the share of equal digits follows
+    the share of equal walks. Two digits' walks, in full, make a bucket.
+    """
+    coins, counts, salts, factors = short_walks()
+    mix = np.uint64(0x9E3779B97F4A7C15)
+    ends = np.cumsum([len(text) + 1 for text in texts]) - 1
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    classes = np.maximum(character_classes("".join(text + " " for text in texts)), 1)
+    classes[ends] = 0
+    context = np.concatenate([classes, np.zeros(3, np.uint8)]).astype(np.uint32)
+    context = context[:-3] | context[1:-2] << 8 | context[2:-1] << 16 | context[3:] << 24
+    anchor = (context * np.uint32(0x9E3779B1)) >> np.uint32(16) < (1 << 16) // ANCHOR_EVERY
+    anchor[ends] = False
+    anchor[starts] = True
+    place = np.flatnonzero(anchor)
+    firsts = np.searchsorted(place, starts)
+    names = np.zeros(len(place), np.uint64)
+    for moment in range(SHORT_WALK):
+        shown = classes[place]
+        if moment in counts:
+            names = (names ^ shown) * mix
+            names ^= names >> np.uint64(32)
+        place += coins[moment][shown]
+    lowest = np.stack([np.minimum.reduceat((names ^ salts[k]) * factors[k], firsts) for k in range(SAMPLES)], axis=1)
+    lowest *= mix
+    nibbles = (lowest >> np.uint64(60)).astype(np.uint8)
+    pairs = lowest[:, : 2 * BANDS].reshape(-1, BANDS, 2)
+    buckets = (pairs[:, :, 0] ^ (pairs[:, :, 1] >> np.uint64(7))) * mix + np.arange(BANDS, dtype=np.uint64)
+    return nibbles[:, ::2] << 4 | nibbles[:, 1::2], buckets.view(np.int64)
+
+
+def text_sketches(docs: DataFrame) -> DataFrame:
+    """``id`` (the ``xxhash64``), ``digits`` and ``buckets`` of each different text; null counts as empty."""
+
+    def of(batches):
+        for batch in batches:
+            for rows in slices(batch):
+                digits, buckets = sketches(rows.column(1).to_pylist())
+                listed = pa.ListArray.from_arrays(np.arange(0, buckets.size + 1, BANDS, dtype=np.int32), pa.array(buckets.ravel()))
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([x.tobytes() for x in digits], pa.binary()), listed], ["id", "digits", "buckets"])
+
+    text = F.coalesce("text", F.lit(""))
+    found = docs.select(F.xxhash64(text).alias("id"), text.alias("text")).mapInArrow(of, "id long, digits binary, buckets array<long>")
+    return found.dropDuplicates(["id"])
 
 
 def near_partners(prints: np.ndarray, components: np.ndarray, apart: dict[int, np.ndarray], min_likeness: float, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,14 +313,13 @@ def near_partners(prints: np.ndarray, components: np.ndarray, apart: dict[int, n
     return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
 
 
-def bucket_members(known: DataFrame, band: int, bands: int) -> DataFrame:
-    """``id`` and ``bucket`` of fingerprints that agree with others on a whole band of digits.
+def bucket_members(known: DataFrame) -> DataFrame:
+    """``id`` and ``bucket`` of texts that share a bucket with others.
 
     A bucket of more than ``BLOCK`` members is dealt into blocks, and each two blocks make a bucket
     of their own, so that all of its pairs still meet.
     """
-    keys = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * band, band)) for i in range(bands)]
-    members = known.select("id", F.explode(F.array(*keys)).alias("bucket"))
+    members = known.select("id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().filter("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK).cast("long")
     members = members.join(sizes, "bucket").select("id", "bucket", blocks.alias("blocks"), F.pmod("id", blocks).alias("block"))
@@ -195,28 +329,29 @@ def bucket_members(known: DataFrame, band: int, bands: int) -> DataFrame:
 
 
 def texts_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """``id`` and ``text`` for each row of ``wanted (id, text_hash)``, from the texts of ``docs``.
+    """``id`` and ``text`` for each ``id`` of ``wanted``, from the texts of ``docs``.
 
     A broadcast table of fixed size first sorts out most other texts, so that they are not moved.
     """
-    slot = F.pmod("text_hash", F.lit(SLOTS)).alias("slot")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    slot = F.pmod("id", F.lit(SLOTS)).alias("slot")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("id", F.xxhash64("text"))
     texts = texts.withColumn("slot", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi")
-    return texts.groupBy("text_hash").agg(F.first("text").alias("text")).join(wanted, "text_hash").select("id", "text")
+    return texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
 
 
-def similar_groups(prints: DataFrame, docs: DataFrame, min_likeness: float = 0.8, band: int = 10, bands: int = 12) -> DataFrame:
-    """``fingerprint`` and ``group``, the smallest of the fingerprints that it is linked with.
+def similar_groups(docs: DataFrame, max_edits: float = 0.2, min_likeness: float = 0.5) -> DataFrame:
+    """``text_hash`` and ``group`` of every different text of ``docs``.
 
-    ``prints`` has ``fingerprint`` and ``text_hash``, the ``xxhash64`` of its text (null counts as
-    empty); ``docs`` has the texts. Two texts are linked when their fingerprints are alike and the
-    edits between the whole texts are at most ``1 - min_likeness`` of the longer one's characters.
-    Texts with equal fingerprints count as one.
+    ``text_hash`` is the ``xxhash64`` of the text, where null counts as empty; ``group`` is the
+    smallest of the texts linked with it. Two texts are linked when the edits between them are at
+    most ``max_edits`` of the longer one's characters. Repeated texts count as one. An empty table
+    gives no rows. Columns other than ``text`` are ignored.
 
-    Fingerprints meet when they agree on a whole band of sampled digits, and all that meet are
-    compared. Two fingerprints at 0.9 share a band with a chance of 99 in 100. In each round a
-    fingerprint names a few partners that it is not linked with yet, whose texts are then compared,
-    until none are left. So a large group of alike texts gives few links but stays whole.
+    Texts are compared when they share a bucket and ``min_likeness`` of their sketches' digits. That
+    finds nearly all copies whose edits lie together, and those with edits all over the text up to
+    about 2 in 100 characters; beyond that, more and more are missed. In each round a text names a
+    few partners that it is not linked with yet, until none are left. So a large group of similar
+    texts gives few links but stays whole.
     """
 
     def partners(most: int):
@@ -236,31 +371,30 @@ def similar_groups(prints: DataFrame, docs: DataFrame, min_likeness: float = 0.8
         for batch in batches:
             for rows in slices(batch):
                 pairs = zip(rows.column(2).to_pylist(), rows.column(3).to_pylist(), strict=True)
-                near = [within_edits(a, b, int((1 - min_likeness) * max(len(a), len(b)) + 1e-9)) for a, b in pairs]
+                near = [within_edits(a, b, int(max_edits * max(len(a), len(b)) + 1e-9)) for a, b in pairs]
                 yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.array(near, pa.bool_())], ["a", "b", "near"])
 
-    known = prints.groupBy("fingerprint").agg(F.min("text_hash").alias("text_hash"))
-    known = stored(known.withColumn("id", F.xxhash64("fingerprint")), "edit-prints")
-    members = stored(bucket_members(known, band, bands), "edit-buckets")
-    named = known.withColumns({"component": F.col("id"), "apart": F.lit(None).cast("array<long>")})
+    known = stored(text_sketches(docs), "text-sketches")
+    members = stored(bucket_members(known), "text-buckets")
+    named = known.select("id", "digits", F.col("id").alias("component"), F.lit(None).cast("array<long>").alias("apart"))
     texts, seen, most = None, None, 1
     while True:
-        member = F.struct("id", "component", F.unhex("fingerprint").alias("digits"), "apart")
-        buckets = members.join(named, "id").groupBy("bucket").agg(F.collect_list(member).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-        pairs = buckets.filter("low < high").select("members").mapInArrow(partners(most), "a long, b long")
-        found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edit-pairs")
+        if seen is not None:  # only buckets with texts that are not linked yet
+            spans = members.join(named.select("id", "component"), "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            members = stored(members.join(spans.filter("low < high"), "bucket", "left_semi").select("id", "bucket"), "text-buckets")
+        buckets = members.join(named, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "component", "digits", "apart")).alias("members"))
+        pairs = buckets.select("members").mapInArrow(partners(most), "a long, b long")
+        found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "text-pairs")
         if found.isEmpty():
             break
-        if texts is None:  # every fingerprint with a partner names one in the first round
-            ids = found.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            texts = stored(texts_of(known.join(ids, "id").select("id", "text_hash"), docs), "edit-texts")
+        if texts is None:  # every text with a partner names one in the first round
+            texts = stored(texts_of(found.select(F.explode(F.array("a", "b")).alias("id")).distinct(), docs), "similar-texts")
         whole = found.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
-        checked = stored(whole.mapInArrow(compared, "a long, b long, near boolean"), "edit-links")
+        checked = stored(whole.mapInArrow(compared, "a long, b long, near boolean"), "text-links")
         seen = checked if seen is None else seen.union(checked)
         linked = components(seen.filter("near").select("a", "b")).withColumnRenamed("node", "id")
         refused = seen.filter("not near").select("a", "b")
         refused = refused.union(refused.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("apart"))
-        named = known.join(linked, "id", "left").join(refused, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        named = known.select("id", "digits").join(linked, "id", "left").join(refused, "id", "left").withColumn("component", F.coalesce("component", "id"))
         most *= 4
-    groups = named.groupBy("component").agg(F.min("fingerprint").alias("group"))
-    return named.join(groups, "component").select("fingerprint", "group")
+    return named.select(F.col("id").alias("text_hash"), F.col("component").alias("group"))
