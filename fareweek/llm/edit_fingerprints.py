@@ -29,6 +29,8 @@ SAMPLES = 128
 #: The coins repeat after so many moments.
 PERIOD = 4096
 SEED = 20160619
+#: Walks that are quicker one by one than together.
+FEW = 16
 #: One in so many places of a text is an anchor.
 ANCHOR_EVERY = 8
 #: Moments of a walk from an anchor, which passes about half as many characters.
@@ -80,33 +82,66 @@ def character_classes(text: str) -> np.ndarray:
     return ((codes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(56)).astype(np.uint8)
 
 
-def version_fingerprints(versions: list[str | None]) -> list[str]:
-    """The fingerprint of each text: ``SAMPLES`` hexadecimal digits, all 0 for a null or empty text.
+def walks(classes: list[np.ndarray], begun: list[np.ndarray]) -> list[np.ndarray]:
+    """For each text the moments that its walk spends on each character.
 
-    The beginning that a text shares with the one before is walked through only once.
+    ``begun`` has those of the texts' first characters, as far as they are known. All texts take
+    their next step at once while many are left; the last few, the longest, are walked one by one.
     """
-    wait, moments, found = waits(), sampled_moments(), []
-    before, steps = "", bytearray()
-    for text in versions:
-        if not text:
-            found.append("0" * SAMPLES)
-            continue
-        classes, shared = character_classes(text), common_length(before, 0, text, 0)
-        steps, before = steps[:shared], text
-        moment = int(np.frombuffer(steps, np.uint8).sum())
-        for character in classes[shared:].tobytes():
-            step = wait[character][moment % PERIOD]
-            moment += step
-            steps.append(step)
-        left = np.cumsum(np.frombuffer(bytes(steps), np.uint8), dtype=np.int64)
-        sampled = moments[np.arange(SAMPLES), (moments < moment).sum(axis=1) - 1]
-        shown = classes[np.searchsorted(left, sampled, side="right")]
-        found.append("".join(f"{digit:x}" for digit in digits()[np.arange(SAMPLES), shown]))
+    order = sorted(range(len(classes)), key=lambda i: len(begun[i]) - len(classes[i]))
+    left = np.array([len(classes[i]) - len(begun[i]) for i in order])
+    ends = np.cumsum(left)
+    starts, moment = ends - left, np.array([begun[i].sum(dtype=np.int64) for i in order])
+    shown = np.concatenate([classes[i][len(begun[i]) :] for i in order])
+    steps, wait = np.zeros(len(shown), np.uint8), np.frombuffer(b"".join(waits()), np.uint8)
+    together = int(left[FEW]) if len(left) > FEW else 0
+    walking = np.searchsorted(-left, -np.arange(together))
+    for step, many in enumerate(walking.tolist()):
+        at = starts[:many] + step
+        spent = wait[shown[at] * np.int64(PERIOD) + moment[:many] % PERIOD]
+        moment[:many] += spent
+        steps[at] = spent
+    for i in range(min(FEW, len(left))):
+        now, rest = int(moment[i]), bytearray()
+        for character in shown[starts[i] + together : ends[i]].tobytes():
+            spent = waits()[character][now % PERIOD]
+            now += spent
+            rest.append(spent)
+        steps[ends[i] - len(rest) : ends[i]] = rest
+    found = [np.empty(0, np.uint8)] * len(order)
+    for i, start, end in zip(order, starts, ends, strict=True):
+        found[i] = np.concatenate([begun[i], steps[start:end]])
+    return found
+
+
+def shown_digits(classes: np.ndarray, steps: np.ndarray) -> str:
+    """What a walk shows at the sampled moments, as hexadecimal digits; all 0 for an empty text."""
+    if not len(classes):
+        return "0" * SAMPLES
+    left, moments = np.cumsum(steps, dtype=np.int64), sampled_moments()
+    sampled = moments[np.arange(SAMPLES), (moments < left[-1]).sum(axis=1) - 1]
+    shown = digits()[np.arange(SAMPLES), classes[np.searchsorted(left, sampled, side="right")]]
+    return (shown[::2] << 4 | shown[1::2]).astype(np.uint8).tobytes().hex()
+
+
+def version_fingerprints(versions: list[list[str | None]]) -> list[list[str]]:
+    """Fingerprints of lists of texts: ``SAMPLES`` hexadecimal digits, all 0 for a null or empty text.
+
+    The beginning that a text shares with the one at its place in the list before is walked through
+    only once.
+    """
+    found, before, steps = [], [""] * len(versions[0]), [np.empty(0, np.uint8)] * len(versions[0])
+    for version in versions:
+        texts = [text or "" for text in version]
+        classes = [character_classes(text) for text in texts]
+        steps = walks(classes, [x[: common_length(a, 0, b, 0)] for a, b, x in zip(before, texts, steps, strict=True)])
+        found.append(list(map(shown_digits, classes, steps)))
+        before = texts
     return found
 
 
 def fingerprint(text: str | None) -> str:
-    return version_fingerprints([text])[0]
+    return version_fingerprints([[text]])[0][0]
 
 
 def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
@@ -118,9 +153,8 @@ def with_fingerprints(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
     def of(batches):
         for batch in batches:
-            for rows in slices(batch):
-                versions = zip(*(rows.column(i).to_pylist() for i in range(len(texts))), strict=True)
-                prints = [pa.array(x, pa.string()) for x in zip(*map(version_fingerprints, versions), strict=True)]
+            for rows in slices(batch, 2000):
+                prints = [pa.array(x, pa.string()) for x in version_fingerprints([rows.column(i).to_pylist() for i in range(len(texts))])]
                 yield pa.RecordBatch.from_arrays([rows.column(len(texts)), *prints], ["own", *texts])
 
     kept = [c for c in docs.columns if c not in texts and c not in texts.values()]
@@ -377,11 +411,16 @@ def similar_groups(docs: DataFrame, max_edits: float = 0.2, min_likeness: float
     known = stored(text_sketches(docs), "text-sketches")
     members = stored(bucket_members(known), "text-buckets")
     named = known.select("id", "digits", F.col("id").alias("component"), F.lit(None).cast("array<long>").alias("apart"))
-    texts, seen, most = None, None, 1
+    everything, linked, texts, seen, most = known.select("id"), None, None, None, 1
     while True:
         if seen is not None:  # only buckets with texts that are not linked yet
-            spans = members.join(named.select("id", "component"), "id").groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+            component = F.coalesce("component", "id").alias("component")
+            spans = members.join(linked, "id", "left").select("bucket", component).groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
             members = stored(members.join(spans.filter("low < high"), "bucket", "left_semi").select("id", "bucket"), "text-buckets")
+            known = stored(known.select("id", "digits").join(members, "id", "left_semi"), "text-sketches")
+            refused = seen.filter("not near").select("a", "b")
+            refused = refused.union(refused.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("apart"))
+            named = known.join(linked, "id", "left").join(refused, "id", "left").select("id", "digits", component, "apart")
         buckets = members.join(named, "id").groupBy("bucket").agg(F.collect_list(F.struct("id", "component", "digits", "apart")).alias("members"))
         pairs = buckets.select("members").mapInArrow(partners(most), "a long, b long")
         found = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "text-pairs")
@@ -393,8 +432,6 @@ def similar_groups(docs: DataFrame, max_edits: float = 0.2, min_likeness: float
         checked = stored(whole.mapInArrow(compared, "a long, b long, near boolean"), "text-links")
         seen = checked if seen is None else seen.union(checked)
         linked = components(seen.filter("near").select("a", "b")).withColumnRenamed("node", "id")
-        refused = seen.filter("not near").select("a", "b")
-        refused = refused.union(refused.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.collect_list("b").alias("apart"))
-        named = known.select("id", "digits").join(linked, "id", "left").join(refused, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        most *= 4
-    return named.select(F.col("id").alias("text_hash"), F.col("component").alias("group"))
+        most *= 16
+    groups = everything.withColumn("component", F.col("id")) if linked is None else everything.join(linked, "id", "left")
+    return groups.select(F.col("id").alias("text_hash"), F.coalesce("component", "id").alias("group"))

@@ -40,8 +40,9 @@ def test_few_edits_change_few_digits():
 
 
 def test_versions_have_the_fingerprints_that_they_have_alone():
-    versions = [prose(1, 50), prose(1, 40) + " end", None, "", prose(1, 60), "z", "z", prose(1, 3)]
-    assert version_fingerprints(versions) == [fingerprint(x) for x in versions]
+    texts = [None, "", "z", *(prose(i, 3 * i + 1) for i in range(60)), prose(3, 2000)]
+    versions = [texts, [(x or "")[: len(x or "") // 2] + " end" for x in texts], texts[::-1], [None] * len(texts)]
+    assert version_fingerprints(versions) == [[fingerprint(x) for x in version] for version in versions]
 
 
 def test_groups_hold_edited_copies(spark):
