@@ -117,33 +117,51 @@ PROSE = (
 )
 
 
-def by_rejection_rate(docs: DataFrame, rules: tuple[Rule, ...], sample_docs: int = 2000) -> tuple[Rule, ...]:
+def by_rejection_rate(
+    docs: DataFrame, rules: tuple[Rule, ...], sample_docs: int = 1000, longest: int = 20_000
+) -> tuple[Rule, ...]:
     """``rules`` by the documents that they reject per second, the best first.
 
-    Each rule runs alone, with the counts that it needs, on a sample of ``sample_docs`` documents.
-    The order decides how soon a document's evaluation ends, never the verdict.
+    Each rule runs alone, with the counts that it needs, on a sample: the first ``sample_docs`` documents of at
+    most ``longest`` characters. Spark reads only as many partitions as that takes, and the sample's size is
+    bounded however large the table. The order decides how soon a document's evaluation ends, never the verdict.
     """
-    sample = docs.select("text").limit(sample_docs).cache()
-    total, rates = sample.count(), {}
-    for rule in rules if total else ():
+    texts = docs.select("text").filter(F.length("text") <= longest).take(sample_docs)
+    if not texts:
+        return rules
+    sample = docs.sparkSession.createDataFrame(texts, "text string").cache()
+    rates = {}
+    sample.count()
+    for rule in rules:
         began = time.perf_counter()
         rejected = measured(sample, rule.counts).filter(rule.rejects).count()
         rates[rule] = rejected / (time.perf_counter() - began)
     sample.unpersist()
-    return tuple(sorted(rules, key=lambda rule: -rates.get(rule, 0)))
+    return tuple(sorted(rules, key=lambda rule: -rates[rule]))
 
 
-def judged(docs: DataFrame, base: tuple[Rule, ...] = BASE, rules: tuple[Rule, ...] = PROSE) -> DataFrame:
-    """``docs`` with all counts, ``base_failed`` (a base rule rejects it) and ``kept`` (no rule does).
+def judged(
+    docs: DataFrame, base: tuple[Rule, ...] = BASE, rules: tuple[Rule, ...] = PROSE, counts: Iterable[str] = tuple(COUNTS)
+) -> DataFrame:
+    """``docs`` with ``counts``, ``base_failed`` (a base rule rejects it) and ``kept`` (no rule does).
+
+    Counts that only ``rules`` need are made for the documents that base and earlier rules let through,
+    and left out of the result. ``counts`` must hold those of the base rules.
 
     Null and empty texts have no words, so the base rules reject them. Every row is judged alone,
     repeated rows alike. An empty table stays empty. Columns named like an added one are replaced.
     """
+    wanted = list(counts)
     failed = reduce(Column.__or__, [F.expr(rule.rejects) for rule in base])
-    verdict = F.when(F.col("base_failed"), False)
+    left = measured(docs, wanted).withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed"))
+    own = {name: f"_own_{name}" for name in docs.columns if name in COUNTS and name not in wanted}
+    left, made = left.withColumnsRenamed(own), set(wanted)
     for rule in by_rejection_rate(docs, rules):
-        verdict = verdict.when(F.expr(rule.rejects), False)
-    return measured(docs).withColumn("base_failed", failed).withColumn("kept", verdict.otherwise(True))
+        late = [name for name in rule.counts if name not in made]
+        left = left.withColumns({name: F.when(F.col("kept"), COUNTS[name]()) for name in late}) if late else left
+        left = left.withColumn("kept", F.col("kept") & ~F.expr(rule.rejects))
+        made |= set(late)
+    return left.drop(*made.difference(wanted)).withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = BASE + PROSE) -> DataFrame:

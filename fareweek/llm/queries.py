@@ -84,8 +84,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    docs = judged(table(spark, folder, "documents").select("doc_id", "text"))
-    return docs.select("doc_id", *[name for name in COUNTS if name != "n_doubled_words"], "base_failed", "kept")
+    counts = [name for name in COUNTS if name != "n_doubled_words"]
+    docs = judged(table(spark, folder, "documents").select("doc_id", "text"), counts=counts)
+    return docs.select("doc_id", *counts, "base_failed", "kept")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

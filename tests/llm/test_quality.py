@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from fareweek.llm.quality import BASE, COUNTS, PROSE, judged, passing
 from tests.llm.texts import DOCS, odd_documents, prose
 
@@ -40,6 +42,10 @@ def test_cascade_passes_what_is_kept(spark):
     docs = spark.createDataFrame([(i, text, i) for i, text in enumerate(texts)], "doc_id long, text string, n_words long")
     kept = {row.doc_id for row in judged(docs).filter("kept").collect()}
     assert kept == set(range(10))
+    some = judged(docs.withColumn("n_doubled_words", F.lit("own")), counts=["n_words", "n_repeat_words"])
+    assert {row.doc_id for row in some.filter("kept").collect()} == kept
+    assert some.columns == ["doc_id", "text", "n_words", "n_doubled_words", "n_repeat_words", "base_failed", "kept"]
+    assert {row.n_doubled_words for row in some.collect()} == {"own"}
     assert sorted(passing(docs, PROSE + BASE).collect()) == sorted(docs.filter("doc_id < 10").collect())
 
 
