@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, one written table after another."""
+"""From raw documents to packed training sequences, one written table after another.
+
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; further columns are carried along, and ``n_chars``
+is kept up to date where it exists. Documents without words go in the first stage, so null and empty texts reach no
+other. Of repeated rows one is left after near-duplicate removal. An empty table gives no pieces.
+"""
 
 from __future__ import annotations
 
@@ -22,7 +27,9 @@ def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without later copies of line runs; those with nothing left go."""
     cut = without_repeated_runs(docs, min_words=50)
     left = cut.filter("lines_removed = 0 or text rlike '[^\\\\s]'")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
