@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+from itertools import combinations
+
 from fareweek.llm.queries import HOST_RULES
 from fareweek.llm.url_filter import judge_urls
 
@@ -43,3 +47,23 @@ def test_learns_from_every_part_of_the_url(spark):
     labels = spark.createDataFrame([(i, unwanted) for i, (_, unwanted) in enumerate(urls) if i < 120], LABELS)
     got = judge_urls(pages, labels, [], min_support=0.05, min_confidence=0.9).collect()
     assert {r.page_id: r.verdict == "block" for r in got} == {i: unwanted for i, (_, unwanted) in enumerate(urls)}
+
+
+def test_blocks_what_counting_every_combination_blocks(spark):
+    pick = random.Random(5)
+    rows = [(pick.choice("abc"), pick.choice("news ads".split()), pick.choice("x y z".split()), pick.choice("12")) for _ in range(160)]
+    unwanted = [pick.random() < (0.9 if (host, folder) == ("a", "ads") or word + value == "y2" else 0.3) for host, folder, word, value in rows]
+    tokens = [[f"host {h}", f"folder {f}", f"word {w}", f"value {v}"] for h, f, w, v in rows]
+    parts = [[part for size in range(1, 5) for part in combinations(row, size)] for row in tokens]
+    seen, bad = Counter(), Counter()
+    for row, marked in zip(parts[:120], unwanted, strict=False):
+        seen.update(row)
+        bad.update(row if marked else [])
+    rules = {part for part in bad if bad[part] >= 6 and bad[part] / seen[part] >= 0.7}
+    want = {i: any(part in rules for part in row) for i, row in enumerate(parts)}
+    assert 10 < sum(want.values()) < 150
+
+    pages = spark.createDataFrame([(i, f"http://{h}.org/{f}/{w}?k={v}", None) for i, (h, f, w, v) in enumerate(rows)], PAGES)
+    labels = spark.createDataFrame(list(enumerate(unwanted[:120])), LABELS)
+    got = judge_urls(pages, labels, [], min_support=0.05, min_confidence=0.7).collect()
+    assert {r.page_id: r.verdict == "block" for r in got} == want
