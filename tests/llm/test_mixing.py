@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -19,6 +20,37 @@ def test_shortages_go_to_the_nearest_relatives(spark):
     assert got == pytest.approx(want)
 
 
+def poured(leaves, depth, weights, budget):
+    """Budgets by pouring again and again: what full children cannot take goes to those with room."""
+    if not leaves or depth == len(next(iter(leaves))):
+        return {leaf: min(budget, capacity) for leaf, capacity in leaves.items()}
+    children = defaultdict(dict)
+    for leaf, capacity in leaves.items():
+        children[leaf[depth]][leaf] = capacity
+    room, given, left = {child: sum(below.values()) for child, below in children.items()}, {}, min(budget, sum(leaves.values()))
+    while room:
+        per_weight = left / sum(weights[depth][child] for child in room)
+        full = [child for child in room if room[child] <= per_weight * weights[depth][child]]
+        given |= {child: room[child] if full else per_weight * weights[depth][child] for child in full or room}
+        left -= sum(given[child] for child in full)
+        room = {child: size for child, size in room.items() if full and child not in full}
+    return {leaf: b for child, below in children.items() for leaf, b in poured(below, depth + 1, weights, given[child]).items()}
+
+
+def test_budgets_equal_those_of_pouring(spark):
+    pick = random.Random(8)
+    levels = ["domain", "lang", "source"]
+    weights = [{name: pick.choice([0.5, 1.0, 2.0, 5.0]) for name in "abcd"} for _ in levels]
+    leaves = {tuple(pick.choice("abcd") for _ in levels): float(pick.choice([3, 40, 500, 6000])) for _ in range(45)}
+    rows = spark.createDataFrame([(*leaf, capacity) for leaf, capacity in leaves.items()], "domain string, lang string, source string, capacity double")
+    for share in (0.1, 0.6, 1.0):
+        total = share * sum(leaves.values())
+        got = leaf_budgets(rows, levels, dict(zip(levels, weights, strict=True)), total).collect()
+        want = poured(leaves, 0, weights, total)
+        assert sum(want.values()) == pytest.approx(total)
+        assert {(r.domain, r.lang, r.source): r.budget for r in got} == pytest.approx(want, abs=1e-6)
+
+
 @pytest.mark.parametrize("epochs", [1, 3])
 def test_leaves_get_their_budgets_in_whole_documents(spark, epochs):
     docs = spark.range(6000).select(
