@@ -3,7 +3,20 @@ import random
 from pyspark.sql import functions as F
 
 from fareweek.llm import edit_fingerprints
-from fareweek.llm.edit_fingerprints import SAMPLES, distance, fingerprint, likeness, similar_groups, version_fingerprints, with_fingerprints, within_edits
+from fareweek.llm.edit_fingerprints import (
+    SAMPLES,
+    bucket_members,
+    distance,
+    fingerprint,
+    likeness,
+    named_partners,
+    open_members,
+    similar_groups,
+    text_sketches,
+    version_fingerprints,
+    with_fingerprints,
+    within_edits,
+)
 from tests.llm.texts import DOCS, odd_documents, prose
 
 
@@ -121,3 +134,16 @@ def test_odd_rows(spark):
     assert none.count() == 0 and similar_groups(spark.createDataFrame([], DOCS)).count() == 0
     texts = {r.text or "" for r in docs.collect()}
     assert similar_groups(docs).select("text_hash").distinct().count() == similar_groups(docs).count() == len(texts)
+
+
+def test_a_large_group_gives_few_pairs(spark):
+    """Each text is paired at most once, however many buckets and texts like it there are."""
+    pick, text = random.Random(8), prose(2, 200)
+    texts = [edited(text, 0.005, pick) for _ in range(150)]
+    known = text_sketches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
+    members = bucket_members(known).cache()
+    assert members.count() > 5 * 150
+    pairs = named_partners(members, known, 0.5)
+    assert 100 < pairs.count() < 150
+    linked = known.select("id", F.lit(0).cast("long").alias("component"))
+    assert open_members(members, known, linked, 0.5).isEmpty()
