@@ -2,6 +2,7 @@ import json
 import math
 import os
 
+from fareweek.operators.documents import line_id, lines_of_ids
 from fareweek.plans import catalog
 from fareweek.schema import FARE_COLUMNS
 
@@ -33,3 +34,10 @@ def test_approx_distinct_urls_within_bound(spark, data_dir):
     exact = catalog.conversion_urls(spark, folder).select("url").distinct().count()
     approx = catalog.approx_service_calls(spark, folder).first()["approx_distinct_urls"]
     assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_line_ids_lead_back_to_their_lines(spark):
+    lines = [("feed/a.gz", 1), ("feed/a.gz", 11), ("1:feed/b c:2.gz", 1), ("", 3)]
+    docs = spark.createDataFrame(lines, "file_name string, line_no int").select(line_id().alias("doc_id"))
+    assert docs.distinct().count() == len(lines)
+    assert [tuple(r) for r in lines_of_ids(docs).select("file_name", "line_no").collect()] == lines
